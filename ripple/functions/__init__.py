@@ -18,11 +18,14 @@ from ripple.functions.text import (
     to_double,
     to_int,
 )
-from ripple.functions.numbers import exact_mean, quantize
+from ripple.functions.numbers import exact_mean, mean_of_state, mean_state, merged_mean_state, quantize
 
 __all__ = [
     "blank_to_null",
     "exact_mean",
+    "mean_of_state",
+    "mean_state",
+    "merged_mean_state",
     "is_int_text",
     "pad2",
     "part",

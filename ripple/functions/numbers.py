@@ -61,3 +61,38 @@ def exact_mean(x: Column, scale: int) -> Column:
     unfit = F.count(F.when(~fits, F.lit(1)))
     exact = F.try_divide(F.sum(dec).cast("double"), F.count(x).cast("double"))
     return F.when(unfit == 0, exact).otherwise(F.avg(x))
+
+
+# Names of the four parts of a mergeable mean, after a prefix.
+MEAN_PARTS = ("sum", "n", "unfit", "fsum")
+
+
+def mean_state(x: Column, scale: int, prefix: str) -> list[Column]:
+    """Aggregates holding :func:`exact_mean` as parts that add up across batches.
+
+    ``<prefix>_sum`` (decimal sum of the values below 1e15), ``<prefix>_n``
+    (non-null count), ``<prefix>_unfit`` (values too large for the decimal) and
+    ``<prefix>_fsum`` (double sum, used only when ``unfit`` is not 0).  Parts of
+    two batches combine by adding them (:func:`merged_mean_state`), so a
+    streaming or incremental job keeps these per key instead of the rows.
+    """
+    fits = F.abs(x) < _DECIMAL_LIMIT
+    return [
+        F.sum(F.when(fits, x).cast(DecimalType(38, scale))).alias(f"{prefix}_sum"),
+        F.count(x).alias(f"{prefix}_n"),
+        F.count(F.when(~fits, F.lit(1))).alias(f"{prefix}_unfit"),
+        F.sum(x).alias(f"{prefix}_fsum"),
+    ]
+
+
+def merged_mean_state(prefix: str) -> list[Column]:
+    """Aggregates adding up the parts written by :func:`mean_state`."""
+    return [F.sum(f"{prefix}_{p}").alias(f"{prefix}_{p}") for p in MEAN_PARTS]
+
+
+def mean_of_state(prefix: str) -> Column:
+    """The mean held by the parts ``<prefix>_*``, equal to :func:`exact_mean` of the rows."""
+    n = F.col(f"{prefix}_n").cast("double")
+    exact = F.try_divide(F.col(f"{prefix}_sum").cast("double"), n)
+    rough = F.try_divide(F.col(f"{prefix}_fsum"), n)
+    return F.when(F.coalesce(F.col(f"{prefix}_unfit"), F.lit(0)) == 0, exact).otherwise(rough)
