@@ -101,3 +101,28 @@ def assert_same_rows(actual, expected, rel=1e-9, abs_tol=1e-9):
                 assert math.isclose(na[1], ne[1], rel_tol=rel, abs_tol=abs_tol), (ra, re_)
             else:
                 assert na == ne, (ra, re_)
+
+
+def raw_table(spark, name: str, rows: list[dict]):
+    """A raw table ``name`` from a few hand-written rows; unnamed fields are ``NULL``.
+
+    ``n_fields`` defaults to the export's normal width, so only rows that test
+    a short or long line need to give it.
+    """
+    from ripple.sources.tables import SCHEMAS
+
+    width = {"incidents": 135, "price_bars": 7, "listings": 12, "reviews": 6}
+    schema = SCHEMAS[name]
+    data = []
+    for r in rows:
+        r = dict(r)
+        if "n_fields" in schema.fieldNames():
+            r.setdefault("n_fields", width[name])
+        data.append(tuple(r.get(f) for f in schema.fieldNames()))
+    return spark.createDataFrame(data, schema)
+
+
+def rows_of(df, *cols):
+    """The rows of ``df`` (optionally only ``cols``) as sorted tuples."""
+    sel = df.select(*cols) if cols else df
+    return sorted((tuple(r) for r in sel.collect()), key=_key)
