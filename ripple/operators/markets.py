@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripple.functions import exact_mean, quantize, strip, symbol_of, to_day, to_double
+from ripple.functions import exact_mean, parse_once, quantize, strip, symbol_of, to_day, to_double
 from ripple.operators.incidents import CLEAN_COLUMNS, incident_days
 
 MERGED_COLUMNS = ["date", "stock", "open", "close", "difference"]
@@ -41,13 +41,18 @@ def merge_price_bars(bars: DataFrame, on_bad: str = "zero", keep: tuple[str, ...
     and difference are each rounded to 4 places.  ``keep`` names raw columns
     to carry along (such as ``file_name`` and ``line_no``).
     """
-    open_ = to_double(F.col("open"))
-    close = to_double(F.col("close"))
     if on_bad == "zero":
         rows = bars.where(F.col("n_fields") != 1)
-        open_, close = F.coalesce(open_, F.lit(0.0)), F.coalesce(close, F.lit(0.0))
+        rows = parse_once(
+            rows,
+            _open=F.coalesce(to_double(F.col("open")), F.lit(0.0)),
+            _close=F.coalesce(to_double(F.col("close")), F.lit(0.0)),
+        )
+        open_, close = F.col("_open"), F.col("_close")
     elif on_bad == "fail":
         rows = bars.where(F.col("n_fields") >= 5)
+        rows = parse_once(rows, _open=to_double(F.col("open")), _close=to_double(F.col("close")))
+        open_, close = F.col("_open"), F.col("_close")
         bad = open_.isNull() | close.isNull()
         message = F.concat(
             F.lit("unparseable open or close in "),
