@@ -80,7 +80,9 @@ def cleaned_incident_rows(incidents: DataFrame, country: str = COUNTRY) -> DataF
     return best.select("incident_id", *[F.col(f"_row.{c}").alias(c) for c in CLEAN_COLUMNS])
 
 
-def merge_cleaned_incidents(spark: SparkSession, incidents: DataFrame, store: str, country: str = COUNTRY) -> None:
+def merge_cleaned_incidents(
+    spark: SparkSession, incidents: DataFrame, store: str, country: str = COUNTRY, files_per_partition: int = 4
+) -> None:
     """Upsert the accepted lines of raw ``incidents`` into the store at ``store``.
 
     Only the id-year partitions of the incoming ids are read and rewritten:
@@ -95,7 +97,9 @@ def merge_cleaned_incidents(spark: SparkSession, incidents: DataFrame, store: st
         return
     stored = read_partitions(spark, store, CLEANED_STORE_SCHEMA, "id_year", years)
     kept = stored.join(incoming.select("incident_id"), "incident_id", "left_anti")
-    overwrite_partitions(kept.unionByName(incoming), store, "id_year")
+    overwrite_partitions(
+        kept.unionByName(incoming), store, "id_year", ["incident_id"], files_per_partition
+    )
 
 
 def read_cleaned_incidents(spark: SparkSession, store: str) -> DataFrame:
@@ -124,9 +128,11 @@ def merge_state_prices(spark: SparkSession, listings: DataFrame, store: str, bat
     already ``batch_no`` or later has taken this batch in, and is skipped.
     """
     accepted = housing.accepted_listings(listings)
-    delta = accepted.groupBy("state").agg(*mean_state(F.col("price"), 6, "price"))
+    # One row per state: kept for the two passes below instead of re-reading the batch.
+    delta = accepted.groupBy("state").agg(*mean_state(F.col("price"), 6, "price")).persist()
     states = touched_values(delta, "state")
     if not states:
+        delta.unpersist()
         return
     stored = read_partitions(spark, store, STATE_STORE_SCHEMA, "state", states)
     done = stored.where(F.col("batch_no") >= batch_no).select("state")
@@ -135,6 +141,7 @@ def merge_state_prices(spark: SparkSession, listings: DataFrame, store: str, bat
     merged = both.groupBy("state").agg(*merged_mean_state("price"), F.max("batch_no").alias("batch_no"))
     out = merged.withColumn("avg_price", quantize(mean_of_state("price"), 2))
     overwrite_partitions(out, store, "state")
+    delta.unpersist()
 
 
 def read_state_price_report(
@@ -163,7 +170,9 @@ def file_contributions(delivery: DataFrame, days: DataFrame) -> DataFrame:
     return pct.groupBy(date.alias("date"), "file_name").agg(*mean_state(F.col("pct_difference"), 4, "pct"))
 
 
-def merge_daily_change(spark: SparkSession, delivery: DataFrame, incidents: DataFrame, store: str) -> None:
+def merge_daily_change(
+    spark: SparkSession, delivery: DataFrame, incidents: DataFrame, store: str, files_per_partition: int = 4
+) -> None:
     """Merge one delivery of raw price-file lines into the per-date store.
 
     Every file named in the delivery loses its earlier rows, in every session
@@ -181,7 +190,9 @@ def merge_daily_change(spark: SparkSession, delivery: DataFrame, incidents: Data
         return
     touched = read_partitions(spark, store, DAILY_STORE_SCHEMA, "session_year", years)
     kept = touched.join(files, "file_name", "left_anti")
-    overwrite_partitions(kept.unionByName(incoming), store, "session_year")
+    overwrite_partitions(
+        kept.unionByName(incoming), store, "session_year", ["file_name", "date"], files_per_partition
+    )
 
 
 def read_daily_change(spark: SparkSession, store: str) -> DataFrame:

@@ -41,8 +41,22 @@ def read_partitions(spark: SparkSession, path: str, schema, column: str, values:
     return table.where(F.col(column).isin(values))
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace exactly the partitions of ``column`` present in ``df``."""
+def overwrite_partitions(
+    df: DataFrame, path: str, column: str, spread: list[str] | None = None, files_per_partition: int = 1
+) -> None:
+    """Replace exactly the partitions of ``column`` present in ``df``.
+
+    Rows are first shuffled on the partition value, so each partition is
+    written by few tasks as few files instead of one small file per task and
+    partition.  ``spread`` (key columns) with ``files_per_partition > 1``
+    splits every partition over that many tasks by a hash of the keys, so a
+    partition holding a large share of the rows is still written in parallel.
+    """
+    if spread and files_per_partition > 1:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(files_per_partition))
+        df = df.repartition(F.col(column), salt)
+    else:
+        df = df.repartition(F.col(column))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
