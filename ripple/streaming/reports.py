@@ -158,8 +158,12 @@ def start_state_price_report(
 
 
 def finish_state_report(state: DataFrame, counts: DataFrame) -> DataFrame:
-    """``state, avg_price, num_attacks`` from per-state price parts and incident counts."""
-    joined = state.join(F.broadcast(counts), "state", "left")
+    """``state, avg_price, num_attacks`` from per-state price parts and incident counts.
+
+    State names are free text, so the counts carry no hint: adaptive execution
+    broadcasts them when their measured size is small and sort-merges otherwise.
+    """
+    joined = state.join(counts, "state", "left")
     return joined.select(
         "state",
         quantize(mean_of_state("price"), 2).alias("avg_price"),
