@@ -145,29 +145,28 @@ def last_value_per_date(lookup: DataFrame, value: str, order: list[str]) -> Data
     )
 
 
-def cumulative_returns_after(
-    price_bars: DataFrame, days: DataFrame, horizons: tuple[int, ...] = (1, 5, 10)
-) -> DataFrame:
-    """Each symbol's move over the ``h`` sessions after each incident day it traded.
+def session_windows(price_bars: DataFrame, horizons: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
+    """Every trading session of every symbol with its move over the next ``h`` sessions.
 
-    ``stock, incident_day, horizon, base_close, end_session, end_close,
-    cumulative_pct``: the change from the close of the incident-day session to
-    the close ``h`` trading sessions later, in percent and rounded to 4 places.
-    Sessions are a symbol's valid dates with a positive finite close; a date
-    repeated in a file keeps its last line.  An incident day the symbol did not
-    trade gives no row, and a horizon past the end of its history gives
-    ``NULL`` end values.
+    ``stock, session, horizon, base_close, end_session, end_close,
+    cumulative_pct``: the change from the session's close to the close ``h``
+    trading sessions later, in percent and rounded to 4 places (``NULL`` end
+    values past the end of the history).  Sessions are a symbol's valid dates
+    with a positive finite close; a date repeated in a file keeps its last line.
 
     The session window is partitioned by symbol; after removing repeats a
     symbol has at most one row per calendar day, so no window partition grows
     beyond the calendar however skewed the files are.
     """
-    session = to_day(F.col("date"))
-    close = to_double(F.col("close"))
+    rows = parse_once(
+        price_bars.where(F.col("n_fields") >= 5),
+        _session=to_day(F.col("date")),
+        _close=to_double(F.col("close")),
+    )
     sessions = (
-        price_bars.where((F.col("n_fields") >= 5) & session.isNotNull() & (close > 0))
-        .groupBy(symbol_of(F.col("file_name")).alias("stock"), session.alias("session"))
-        .agg(F.max_by(close, F.col("line_no")).alias("close"))
+        rows.where(F.col("_session").isNotNull() & (F.col("_close") > 0))
+        .groupBy(symbol_of(F.col("file_name")).alias("stock"), F.col("_session").alias("session"))
+        .agg(F.max_by(F.col("_close"), F.col("line_no")).alias("close"))
     )
     w = Window.partitionBy("stock").orderBy("session")
     leads = sessions.select(
@@ -188,14 +187,28 @@ def cumulative_returns_after(
         ]
     )
     windowed = leads.select("stock", "session", "close", F.explode(ahead).alias("a"))
-    on_days = windowed.join(F.broadcast(days), windowed["session"] == days["incident_day"], "left_semi")
     pct = F.try_divide(F.col("a.end_close") - F.col("close"), F.col("close")) * 100.0
-    return on_days.select(
+    return windowed.select(
         "stock",
-        F.col("session").alias("incident_day"),
+        "session",
         F.col("a.horizon").alias("horizon"),
         F.col("close").alias("base_close"),
         F.col("a.end_session").alias("end_session"),
         F.col("a.end_close").alias("end_close"),
         quantize(pct, 4).alias("cumulative_pct"),
     )
+
+
+def cumulative_returns_after(
+    price_bars: DataFrame, days: DataFrame, horizons: tuple[int, ...] = (1, 5, 10)
+) -> DataFrame:
+    """Each symbol's move over the ``h`` sessions after each incident day it traded.
+
+    :func:`session_windows` kept for the sessions on an incident day (a
+    broadcast semi join with the calendar-bounded ``days``); the session column
+    is named ``incident_day``.  An incident day the symbol did not trade gives
+    no row.
+    """
+    windows = session_windows(price_bars, horizons)
+    on_days = windows.join(F.broadcast(days), windows["session"] == days["incident_day"], "left_semi")
+    return on_days.withColumnRenamed("session", "incident_day")

@@ -195,3 +195,39 @@ def reviewer_location_ratings(reviews: DataFrame) -> DataFrame:
         .groupBy(strip(F.col("reviewer_location")).alias("reviewer_location"))
         .agg(F.count(F.lit(1)).alias("num_reviews"), F.avg("rating").alias("avg_rating"))
     )
+
+
+def lagged_rating_pairs(
+    incidents: DataFrame, reviews: DataFrame, parks: DataFrame, lags=(0, 1, 2, 3), first=2010, last=2017
+) -> DataFrame:
+    """``site, lag, rated_year, rated_month, terror_attacks, avg_reviews`` pairs.
+
+    Each reviewed calendar month (1 to 12) of a park is paired, for every lag,
+    with the incident count in the park's country ``lag`` months earlier (0 if
+    none).  Pairs whose earlier month falls before ``first`` are left out,
+    because incidents before it are not counted.  Both sides are per-park,
+    per-month tables, so the pairs number at most parks × months × lags.
+    """
+    sites = site_rating_report(incidents, reviews, parks, first, last)
+    reviewed = mean_rating_by_month(reviews, first, last, 6, by=("branch",)).select(
+        F.col("branch").alias("site"), "year", "month"
+    )
+    index = F.col("year") * 12 + F.col("month") - 1
+    calendar = (F.col("month") >= 1) & (F.col("month") <= 12)
+    rated = (
+        sites.join(reviewed, ["site", "year", "month"], "left_semi")
+        .where(calendar)
+        .select("site", F.col("year").alias("rated_year"), F.col("month").alias("rated_month"),
+                index.alias("_rated"), "avg_reviews")
+        .withColumn("lag", F.explode(F.array(*[F.lit(lag) for lag in lags])))
+        .withColumn("_source", F.col("_rated") - F.col("lag"))
+        .where(F.col("_source") >= first * 12)
+    )
+    counts = sites.where(calendar).select(F.col("site").alias("_site"), index.alias("_index"), "terror_attacks")
+    joined = rated.join(
+        counts, (rated["site"] == counts["_site"]) & (rated["_source"] == counts["_index"]), "left"
+    )
+    return joined.select(
+        "site", "lag", "rated_year", "rated_month",
+        F.coalesce(F.col("terror_attacks"), F.lit(0)).alias("terror_attacks"), "avg_reviews",
+    )

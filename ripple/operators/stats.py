@@ -18,13 +18,15 @@ def _varies(c: str) -> Column:
     return F.min(c) != F.max(c)
 
 
-def correlation(df: DataFrame, x: str, y: str, count_name: str) -> DataFrame:
-    """One row: ``count_name`` rows and the Pearson correlation of ``x`` and ``y``.
+def correlation(df: DataFrame, x: str, y: str, count_name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """``*by, count_name, correlation``: row count and Pearson correlation of ``x`` and ``y``.
 
-    ``NULL`` when there are fewer than two rows or either column is constant.
+    One row, or one per ``by`` group.  ``NULL`` when there are fewer than two
+    rows or either column is constant.
     """
     defined = (F.count(F.lit(1)) >= 2) & _varies(x) & _varies(y)
-    return df.agg(
+    grouped = df.groupBy(*by) if by else df
+    return grouped.agg(
         F.count(F.lit(1)).alias(count_name),
         F.when(defined, F.corr(x, y)).alias("correlation"),
     )

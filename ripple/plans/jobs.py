@@ -268,6 +268,56 @@ def change_severity_regression(spark: SparkSession, tables_dir: str) -> DataFram
     return stats.least_squares(summary, "avg_pct_difference", "total_severity", "days")
 
 
+def market_move_by_casualty_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean same-day market move of incident days, by the day's total severity band.
+
+    ``band, band_order, days, incidents, trading_days, mean_change``: bands are
+    ``none`` (severity 0 or less), ``up to 5``, ``5 to 20`` and ``over 20``;
+    the mean runs over the band's days that had trading.
+    """
+    summary = daily_incident_market_summary(spark, tables_dir)
+    sev = F.col("total_severity")
+    band = F.when(sev <= 0, "none").when(sev <= 5, "up to 5").when(sev <= 20, "5 to 20").otherwise("over 20")
+    order = F.when(sev <= 0, 0).when(sev <= 5, 1).when(sev <= 20, 2).otherwise(3)
+    v = F.col("avg_pct_difference")
+    return summary.groupBy(band.alias("band"), order.alias("band_order")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("incidents").alias("incidents"),
+        F.count(v).alias("trading_days"),
+        exact_mean(v, 4).alias("mean_change"),
+    )
+
+
+def event_window_by_attack_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean move over 1, 5 and 10 sessions after incident days, per attack type.
+
+    ``attack_type, horizon, windows, complete_windows, mean_cumulative_pct``:
+    every (symbol, session) window on a day with a cleaned incident of that
+    attack type counts once for it (a day with two attack types counts for
+    both); windows of sessions on days without any cleaned incident form the
+    baseline row with ``attack_type`` ``NULL``.  The mean runs over windows
+    that reach their end session.
+    """
+    t = Tables(spark, tables_dir)
+    cleaned = _cleaned(t)
+    windows = markets.session_windows(t.price_bars)
+    day = to_day(F.col("date"))
+    typed_days = cleaned.where(day.isNotNull()).select(day.alias("incident_day"), "attack_type").distinct()
+    on_days = windows.join(typed_days, windows["session"] == typed_days["incident_day"]).select(
+        "attack_type", "horizon", "cumulative_pct"
+    )
+    days = inc.incident_days(cleaned)
+    off_days = windows.join(F.broadcast(days), windows["session"] == days["incident_day"], "left_anti").select(
+        F.lit(None).cast("string").alias("attack_type"), "horizon", "cumulative_pct"
+    )
+    v = F.col("cumulative_pct")
+    return on_days.unionByName(off_days).groupBy("attack_type", "horizon").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.count(v).alias("complete_windows"),
+        exact_mean(v, 4).alias("mean_cumulative_pct"),
+    )
+
+
 def cumulative_return_after_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's cumulative move over the sessions after each incident day it traded."""
     t = Tables(spark, tables_dir)
@@ -374,6 +424,13 @@ def rating_attack_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.least_squares(reviewed, "avg_reviews", "terror_attacks", "months", by=("site",))
 
 
+def lagged_rating_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per park and lag of 0 to 3 months: correlation of incidents with the later mean rating."""
+    t = Tables(spark, tables_dir)
+    pairs = rev.lagged_rating_pairs(t.incidents, t.reviews, t.parks)
+    return stats.correlation(pairs, "terror_attacks", "avg_reviews", "months", by=("site", "lag"))
+
+
 # --- run totals ------------------------------------------------------------
 
 

@@ -83,10 +83,8 @@ def test_approx_distinct_cities_is_close_and_exact_when_small(spark, sf001):
             assert abs(got[state] - true) <= 0.05 * true, state
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01"])
-def test_cumulative_returns_match_a_brute_force_walk(spark, folder_name):
-    folder = os.path.join(data_root(), folder_name)
-    days = {r[0] for r in jobs.incident_days(spark, folder).collect()}
+def _sessions(folder):
+    """Per symbol, {session date: close} by a plain walk over the price lines."""
     bars = _con(folder).execute("SELECT file_name, line_no, date, close, n_fields FROM price_bars").df()
 
     def to_close(s):
@@ -111,21 +109,54 @@ def test_cumulative_returns_match_a_brute_force_walk(spark, folder_name):
         if day is None or close is None:
             continue
         sessions[row.file_name[: -len(".txt")]][day] = close  # later lines win
-    expected = []
+    return sessions
+
+
+def _windows(sessions, horizons=(1, 5, 10)):
+    """(stock, session, horizon, base, end session, end close, rounded pct) for every session."""
     for stock, by_day in sessions.items():
         ordered = sorted(by_day)
         for i, day in enumerate(ordered):
-            if day not in days:
-                continue
-            for h in (1, 5, 10):
+            for h in horizons:
                 if i + h < len(ordered):
                     end = ordered[i + h]
                     pct = (by_day[end] - by_day[day]) / by_day[day] * 100.0
-                    expected.append((stock, day, h, by_day[day], end, by_day[end], float("%.4f" % pct)))
+                    yield stock, day, h, by_day[day], end, by_day[end], float("%.4f" % pct)
                 else:
-                    expected.append((stock, day, h, by_day[day], None, None, None))
+                    yield stock, day, h, by_day[day], None, None, None
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01"])
+def test_cumulative_returns_match_a_brute_force_walk(spark, folder_name):
+    folder = os.path.join(data_root(), folder_name)
+    days = {r[0] for r in jobs.incident_days(spark, folder).collect()}
+    expected = [w for w in _windows(_sessions(folder)) if w[1] in days]
     got = [tuple(r) for r in jobs.cumulative_return_after_incident(spark, folder).collect()]
+
     def key(r):
         return r[0], r[1], r[2]
 
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def test_event_windows_by_attack_type_match_a_brute_force_walk(spark, sf001):
+    types_by_day = defaultdict(set)
+    for day, attack_type in (
+        jobs.clean_us_incidents(spark, sf001).selectExpr("try_to_date(date, 'yyyy-M-d')", "attack_type").collect()
+    ):
+        if day is not None:
+            types_by_day[day].add(attack_type)
+    groups = defaultdict(list)
+    for stock, day, h, *_rest, pct in _windows(_sessions(sf001)):
+        for attack_type in types_by_day.get(day, {None}):
+            groups[(attack_type, h)].append(pct)
+    got = {(r["attack_type"], r["horizon"]): r for r in jobs.event_window_by_attack_type(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        complete = [v for v in values if v is not None]
+        row = got[key]
+        assert (row["windows"], row["complete_windows"]) == (len(values), len(complete))
+        if complete:
+            assert row["mean_cumulative_pct"] == pytest.approx(sum(complete) / len(complete), rel=1e-9, abs=1e-9)
+        else:
+            assert row["mean_cumulative_pct"] is None
