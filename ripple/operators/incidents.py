@@ -39,6 +39,16 @@ def _casualty(c: Column) -> Column:
     return F.when(s == "", F.lit(0).cast("long")).otherwise(s.try_cast("long"))
 
 
+def cleaning_condition(country: str = COUNTRY, min_fields: int = 102) -> Column:
+    """True for the incident lines :func:`clean_us_incidents` keeps."""
+    return (
+        (F.col("n_fields") >= min_fields)
+        & (strip(F.col("country")) == country)
+        & _casualty_ok(F.col("nkill"))
+        & _casualty_ok(F.col("nwound"))
+    )
+
+
 def clean_us_incidents(
     incidents: DataFrame,
     country: str = COUNTRY,
@@ -55,12 +65,7 @@ def clean_us_incidents(
     columns to carry along unchanged (such as ``incident_id`` or ``state``).
     Rows are not sorted; see :func:`sort_by_severity`.
     """
-    kept = incidents.where(
-        (F.col("n_fields") >= min_fields)
-        & (strip(F.col("country")) == country)
-        & _casualty_ok(F.col("nkill"))
-        & _casualty_ok(F.col("nwound"))
-    )
+    kept = incidents.where(cleaning_condition(country, min_fields))
     nkill = _casualty(F.col("nkill"))
     nwound = _casualty(F.col("nwound"))
     return kept.select(
@@ -131,14 +136,21 @@ def month_rows(
     """
     year = to_int(F.col("year"))
     month = to_int(F.col("month"))
-    cond = year.isNotNull() & month.isNotNull()
+    cond = month_condition(first, last, min_fields)
+    return incidents.where(cond).withColumn("year", year).withColumn("month", month)
+
+
+def month_condition(first: int | None = 2010, last: int | None = 2017, min_fields: int | None = 102) -> Column:
+    """True for the incident lines :func:`month_rows` counts."""
+    year = to_int(F.col("year"))
+    cond = year.isNotNull() & to_int(F.col("month")).isNotNull()
     if min_fields is not None:
         cond = cond & (F.col("n_fields") >= min_fields)
     if first is not None:
         cond = cond & (year >= first)
     if last is not None:
         cond = cond & (year <= last)
-    return incidents.where(cond).withColumn("year", year).withColumn("month", month)
+    return cond
 
 
 def incidents_by_month(incidents: DataFrame, first: int = 2010, last: int = 2017, min_fields=102) -> DataFrame:

@@ -113,6 +113,25 @@ def daily_mean_change(bars: DataFrame, value: str = "pct_difference") -> DataFra
     )
 
 
+def daily_change_by_day_class(price_bars: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """``on_incident_day, date, num_bars, avg_pct_difference`` for every valid trading date.
+
+    One pass over the bars: each bar with a valid date is tagged by a left
+    join with the broadcast, calendar-bounded incident days, then changes are
+    averaged per (class, stripped date text).  The incident-day rows equal
+    :func:`incident_day_returns`; the others are the baseline days.
+    """
+    days = incident_days(cleaned)
+    merged = merge_price_bars(price_bars, "zero")
+    valid = merged.where(to_day(F.col("date")).isNotNull())
+    tagged = valid.join(F.broadcast(days), to_day(valid["date"]) == days["incident_day"], "left")
+    pct = with_pct_change(tagged.withColumn("on_incident_day", F.col("incident_day").isNotNull()))
+    return pct.groupBy("on_incident_day", strip(F.col("date")).alias("date")).agg(
+        F.count(F.lit(1)).alias("num_bars"),
+        quantize(exact_mean(F.col("pct_difference"), 4), 4).alias("avg_pct_difference"),
+    )
+
+
 def pct_bars_on_incident_days(price_bars: DataFrame, cleaned: DataFrame, keep=()) -> DataFrame:
     """Bars on incident days with their percentage change."""
     merged = merge_price_bars(price_bars, "zero", keep)

@@ -154,18 +154,19 @@ def baseline_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incident_vs_baseline_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two rows comparing mean daily change on incident days and on other days."""
-
-    def summary(daily: DataFrame, label: str) -> DataFrame:
-        v = F.col("avg_pct_difference")
-        return daily.agg(
-            F.count(F.lit(1)).alias("days"),
-            exact_mean(v, 4).alias("mean_daily_change"),
-            F.try_divide(F.count(F.when(v < 0, 1)), F.count(v)).alias("share_negative"),
-        ).select(F.lit(label).alias("day_class"), "days", "mean_daily_change", "share_negative")
-
-    return summary(incident_day_returns(spark, tables_dir), "incident").unionByName(
-        summary(baseline_daily_change(spark, tables_dir), "other")
+    """Two rows comparing mean daily change on incident days and on other days.
+
+    Both day classes come from one scan of the price bars
+    (:func:`ripple.operators.markets.daily_change_by_day_class`).
+    """
+    t = Tables(spark, tables_dir)
+    daily = markets.daily_change_by_day_class(t.price_bars, _cleaned(t))
+    v = F.col("avg_pct_difference")
+    label = F.when(F.col("on_incident_day"), F.lit("incident")).otherwise(F.lit("other"))
+    return daily.groupBy(label.alias("day_class")).agg(
+        F.count(F.lit(1)).alias("days"),
+        exact_mean(v, 4).alias("mean_daily_change"),
+        F.try_divide(F.count(F.when(v < 0, 1)), F.count(v)).alias("share_negative"),
     )
 
 
@@ -297,21 +298,19 @@ def event_window_by_attack_type(spark: SparkSession, tables_dir: str) -> DataFra
     both); windows of sessions on days without any cleaned incident form the
     baseline row with ``attack_type`` ``NULL``.  The mean runs over windows
     that reach their end session.
+
+    The windows are computed once and tagged by one left join with the
+    distinct (day, attack type) pairs; the join strategy is left to adaptive
+    execution, since attack types are free text.
     """
     t = Tables(spark, tables_dir)
-    cleaned = _cleaned(t)
     windows = markets.session_windows(t.price_bars)
     day = to_day(F.col("date"))
-    typed_days = cleaned.where(day.isNotNull()).select(day.alias("incident_day"), "attack_type").distinct()
-    on_days = windows.join(typed_days, windows["session"] == typed_days["incident_day"]).select(
-        "attack_type", "horizon", "cumulative_pct"
-    )
-    days = inc.incident_days(cleaned)
-    off_days = windows.join(F.broadcast(days), windows["session"] == days["incident_day"], "left_anti").select(
-        F.lit(None).cast("string").alias("attack_type"), "horizon", "cumulative_pct"
-    )
+    # Cleaned lines have at least 102 fields, so their attack type is never NULL.
+    typed_days = _cleaned(t).where(day.isNotNull()).select(day.alias("incident_day"), "attack_type").distinct()
+    tagged = windows.join(typed_days, windows["session"] == typed_days["incident_day"], "left")
     v = F.col("cumulative_pct")
-    return on_days.unionByName(off_days).groupBy("attack_type", "horizon").agg(
+    return tagged.groupBy("attack_type", "horizon").agg(
         F.count(F.lit(1)).alias("windows"),
         F.count(v).alias("complete_windows"),
         exact_mean(v, 4).alias("mean_cumulative_pct"),
@@ -435,19 +434,32 @@ def lagged_rating_response(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The check figures of one run of the market and month reports."""
+    """The check figures of one run of the market and month reports.
+
+    Counted incident lines and cleaned report rows come from one aggregation
+    over the incident log.
+    """
     t = Tables(spark, tables_dir)
-    cleaned = _cleaned(t)
-    daily = markets.incident_day_returns(t.price_bars, cleaned)
+    daily = markets.incident_day_returns(t.price_bars, _cleaned(t))
 
     def total(df: DataFrame, measure: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(measure).alias("measure"), "value")
 
+    counts = t.incidents.agg(
+        F.count(F.when(inc.month_condition(2010, 2017, 102), 1)).alias("accepted_incidents"),
+        F.count(F.when(inc.cleaning_condition(), 1)).alias("report_rows"),
+    )
+    incident_totals = counts.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("accepted_incidents").alias("measure"), F.col("accepted_incidents").alias("value")),
+                F.struct(F.lit("report_rows").alias("measure"), F.col("report_rows").alias("value")),
+            )
+        ).alias("t")
+    ).select("t.measure", "t.value")
     return (
-        total(inc.month_rows(t.incidents, 2010, 2017, 102), "accepted_incidents")
-        .unionByName(total(rev.accepted_reviews(t.reviews), "accepted_reviews"))
+        incident_totals.unionByName(total(rev.accepted_reviews(t.reviews), "accepted_reviews"))
         .unionByName(total(daily, "lookup_dates"))
-        .unionByName(total(cleaned, "report_rows"))
     )
 
 
