@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripple.functions import exact_mean, quantize, strip, to_double
+from ripple.functions import exact_mean, parse_once, quantize, strip, to_double
 from ripple.operators.incidents import COUNTRY, casualties_by_state, incidents_by_state
 
 
@@ -21,10 +21,13 @@ def accepted_listings(listings: DataFrame, min_fields: int = 9) -> DataFrame:
     ``state`` and ``status`` come out stripped and ``price`` as a double.  No
     outlier, sign or duplicate filter: repeats and absurd prices count.
     """
-    state = strip(F.col("state"))
-    price = to_double(F.col("price"))
-    return listings.where((F.col("n_fields") >= min_fields) & (state != "") & price.isNotNull()).select(
-        state.alias("state"), strip(F.col("status")).alias("status"), price.alias("price")
+    rows = parse_once(
+        listings.where(F.col("n_fields") >= min_fields),
+        _state=strip(F.col("state")),
+        _price=to_double(F.col("price")),
+    )
+    return rows.where((F.col("_state") != "") & F.col("_price").isNotNull()).select(
+        F.col("_state").alias("state"), strip(F.col("status")).alias("status"), F.col("_price").alias("price")
     )
 
 
