@@ -113,6 +113,27 @@ def incidents_by_state(incidents: DataFrame, country: str = COUNTRY, min_fields:
     )
 
 
+def state_contributions(incidents: DataFrame, country: str = COUNTRY) -> DataFrame:
+    """``state, attacks, killed, wounded, severity`` per incident line, for summing per state.
+
+    Every line :func:`incidents_by_state` counts gives ``attacks = 1``; its
+    casualties count only when the line also passes the cleaning rules (as in
+    :func:`casualties_by_state`), else they are 0.  Summed per state this gives
+    both tables at once, in any batch order.
+    """
+    rows = us_state_rows(incidents, country)
+    clean = cleaning_condition(country)
+    nkill = F.when(clean, _casualty(F.col("nkill"))).otherwise(F.lit(0).cast("long"))
+    nwound = F.when(clean, _casualty(F.col("nwound"))).otherwise(F.lit(0).cast("long"))
+    return rows.select(
+        "state",
+        F.lit(1).cast("long").alias("attacks"),
+        nkill.alias("killed"),
+        nwound.alias("wounded"),
+        (nkill.cast("double") + nwound.cast("double") * 0.5).alias("severity"),
+    )
+
+
 def incidents_by_state_year(incidents: DataFrame, country: str = COUNTRY) -> DataFrame:
     """``state, year, incidents`` for lines whose stripped year is integer text."""
     rows = us_state_rows(incidents, country).withColumn("year", to_int(F.col("year")))

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from ripple.functions import mean_of_state, mean_state, quantize, to_day
 from ripple.operators import housing, markets
-from ripple.operators.incidents import COUNTRY, clean_us_incidents, incidents_by_state, month_rows
+from ripple.operators.incidents import COUNTRY, clean_us_incidents, incidents_by_state, month_rows, state_contributions
 from ripple.operators.reviews import accepted_reviews
 from ripple.streaming.common import (
     pin,
@@ -173,3 +173,72 @@ def finish_state_report(state: DataFrame, counts: DataFrame) -> DataFrame:
 
 def read_state_price_report(spark: SparkSession, output: str) -> DataFrame:
     return read_snapshot_table(spark, output, STATE_REPORT_SCHEMA)
+
+
+# --- state report with casualties: listings and incidents both streaming ------
+
+STATE_SEVERITY_SCHEMA = StructType(
+    [
+        StructField("state", StringType()),
+        StructField("avg_price", DoubleType()),
+        StructField("num_attacks", LongType()),
+        StructField("killed", LongType()),
+        StructField("wounded", LongType()),
+        StructField("total_severity", DoubleType()),
+    ]
+)
+
+
+def start_state_price_severity_report(
+    spark: SparkSession,
+    listing_folder: str,
+    incident_folder: str,
+    checkpoint: str,
+    output: str,
+    country: str = COUNTRY,
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Keep the state report with casualty totals current as listings and incidents arrive.
+
+    Accepted listings and incident lines become rows of one shape (price, or
+    attack and casualty counts) and are summed per state in the state store,
+    whatever order the two folders fill in; states appear once they have an
+    accepted listing.
+    """
+    listings = housing.accepted_listings(read_stream(spark, listing_folder, "listings", files_per_batch))
+    incidents = state_contributions(read_stream(spark, incident_folder, "incidents", files_per_batch), country)
+    priced = listings.select(
+        "state",
+        "price",
+        F.lit(0).cast("long").alias("attacks"),
+        F.lit(0).cast("long").alias("killed"),
+        F.lit(0).cast("long").alias("wounded"),
+        F.lit(0.0).alias("severity"),
+    )
+    counted = incidents.select("state", F.lit(None).cast("double").alias("price"), "attacks", "killed", "wounded", "severity")
+    state = priced.unionByName(counted).groupBy("state").agg(
+        *mean_state(F.col("price"), 6, "price"),
+        F.sum("attacks").alias("attacks"),
+        F.sum("killed").alias("killed"),
+        F.sum("wounded").alias("wounded"),
+        F.sum("severity").alias("severity"),
+    )
+    return start_snapshot_query(
+        state, finish_state_severity_report, checkpoint, output, trigger, "state_price_severity_report"
+    )
+
+
+def finish_state_severity_report(state: DataFrame) -> DataFrame:
+    return state.where(F.col("price_n") > 0).select(
+        "state",
+        quantize(mean_of_state("price"), 2).alias("avg_price"),
+        F.col("attacks").alias("num_attacks"),
+        F.col("killed"),
+        F.col("wounded"),
+        F.col("severity").alias("total_severity"),
+    )
+
+
+def read_state_price_severity_report(spark: SparkSession, output: str) -> DataFrame:
+    return read_snapshot_table(spark, output, STATE_SEVERITY_SCHEMA)

@@ -174,3 +174,23 @@ def test_staged_report_resumes_from_the_first_incomplete_stage(spark, sf0001, sc
     assert _collect(report) == expected
     again = staged.run_market_report(spark, sf0001, stage_dir)
     assert _collect(again) == expected
+
+
+def test_state_severity_stream_takes_listings_and_incidents_in_any_order(spark, sf0001, scratch):
+    list_dir, inc_dir = f"{scratch}/listings", f"{scratch}/incidents"
+    ckpt, out = f"{scratch}/ckpt", f"{scratch}/out"
+    listings = read_table(spark, sf0001, "listings")
+    incidents = read_table(spark, sf0001, "incidents")
+    half = F.col("incident_id") % 2 == 0
+    incidents.where(half).write.parquet(inc_dir)
+    listings.limit(0).write.parquet(list_dir)
+    query = reports.start_state_price_severity_report(spark, list_dir, inc_dir, ckpt, out)
+    query.processAllAvailable()
+    assert reports.read_state_price_severity_report(spark, out).count() == 0  # no listings yet
+    listings.write.mode("append").parquet(list_dir)
+    query.processAllAvailable()
+    incidents.where(~half).write.mode("append").parquet(inc_dir)
+    query.processAllAvailable()
+    query.stop()
+    expected = _collect(jobs.state_price_severity_report(spark, sf0001))
+    assert_same_rows(_collect(reports.read_state_price_severity_report(spark, out)), expected)
