@@ -33,7 +33,7 @@ def quantize(x: Column, places: int) -> Column:
 
     Exact ties (such as 0.03125 at four places) go to the even neighbour and
     negative zero becomes zero.  ``NULL``, NaN and infinities pass through, as
-    do magnitudes too large to have any fraction at this scale.
+    do magnitudes so large that rounding cannot change the double.
     """
     scale = float(10**places)
     p = x * scale
@@ -45,7 +45,9 @@ def quantize(x: Column, places: int) -> Column:
     r = F.rint(p)
     tie = F.abs(p - r) == 0.5
     n = F.when(tie & (err > 0), p + 0.5).when(tie & (err < 0), p - 0.5).otherwise(r)
-    return F.when(F.abs(x) < 2.0**51 / scale, n / scale + 0.0).otherwise(x)
+    # From 2**53 / scale up, neighbouring doubles lie more than 10**-places
+    # apart, so the rounded decimal reads back as x itself.
+    return F.when(F.abs(x) < 2.0**53 / scale, n / scale + 0.0).otherwise(x)
 
 
 def exact_mean(x: Column, scale: int) -> Column:

@@ -117,3 +117,12 @@ def test_mean_parts_of_two_batches_equal_the_mean_of_all_rows(spark, big):
     assert merged == pytest.approx(whole, rel=1e-12)
     if not big:
         assert whole == pytest.approx(sum(values) / len(values), rel=1e-12)
+
+
+def test_quantize_near_the_largest_magnitudes_with_fractions(spark):
+    values = [225179981368.59375, -225179981368.59375, 450359962737.03125, 900719925474.0001, 2.0**53 / 1e4,
+              1e12 + 0.5, 123456789012.34567]
+    got = [r[0] for r in _doubles(spark, values).select(quantize(F.col("x"), 4)).collect()]
+    assert got == [float("%.4f" % v) for v in values]
+    got2 = [r[0] for r in _doubles(spark, values).select(quantize(F.col("x"), 2)).collect()]
+    assert got2 == [round(v, 2) for v in values]
