@@ -1,4 +1,7 @@
-"""Hand-worked cases over a few made-up raw rows: reject paths, defaults and join misses."""
+"""Hand-worked cases over a few made-up raw rows: reject paths, defaults and join misses.
+
+Every incident, price line, listing and review here is invented for the tests.
+"""
 
 from __future__ import annotations
 

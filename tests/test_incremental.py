@@ -1,4 +1,7 @@
-"""Streaming, merging and staged jobs give the batch results, across stops and re-runs."""
+"""Streaming, merging and staged jobs give the batch results, across stops and re-runs.
+
+The few hand-written rows (incidents, price lines, listings, reviews) are made up for the tests.
+"""
 
 from __future__ import annotations
 
