@@ -42,11 +42,16 @@ def _rank_ok(values: list[float], v: float) -> bool:
     return hi >= lo and abs(nearest - middle) <= 0.01 * n
 
 
-def test_approx_median_price_is_a_middle_ranked_price(spark, sf001):
-    got = {r["state"]: r for r in jobs.approx_median_price_by_state(spark, sf001).collect()}
-    accepted = [tuple(r) for r in jobs.state_price_stats(spark, sf001).select("state", "listings").collect()]
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(data_root(), request.param)
+
+
+def test_approx_median_price_is_a_middle_ranked_price(spark, folder):
+    got = {r["state"]: r for r in jobs.approx_median_price_by_state(spark, folder).collect()}
+    accepted = [tuple(r) for r in jobs.state_price_stats(spark, folder).select("state", "listings").collect()]
     prices = defaultdict(list)
-    for state, price in accepted_listings(read_table(spark, sf001, "listings")).select("state", "price").collect():
+    for state, price in accepted_listings(read_table(spark, folder, "listings")).select("state", "price").collect():
         prices[state].append(price)
     assert set(got) == {s for s, _ in accepted}
     for state, n in accepted:
@@ -54,10 +59,10 @@ def test_approx_median_price_is_a_middle_ranked_price(spark, sf001):
         assert _rank_ok(prices[state], got[state]["median_price"]), state
 
 
-def test_approx_median_change_is_a_middle_ranked_change(spark, sf001):
-    got = {r["date"]: r for r in jobs.approx_pct_change_median_by_day(spark, sf001).collect()}
+def test_approx_median_change_is_a_middle_ranked_change(spark, folder):
+    got = {r["date"]: r for r in jobs.approx_pct_change_median_by_day(spark, folder).collect()}
     changes = defaultdict(list)
-    for date, pct in jobs.bars_with_pct_change(spark, sf001).selectExpr("trim(date)", "pct_difference").collect():
+    for date, pct in jobs.bars_with_pct_change(spark, folder).selectExpr("trim(date)", "pct_difference").collect():
         changes[date].append(pct)
     assert set(got) == set(changes)
     for date, values in changes.items():
@@ -65,16 +70,16 @@ def test_approx_median_change_is_a_middle_ranked_change(spark, sf001):
         assert _rank_ok(values, got[date]["median_change"]), date
 
 
-def test_approx_distinct_cities_is_close_and_exact_when_small(spark, sf001):
+def test_approx_distinct_cities_is_close_and_exact_when_small(spark, folder):
     exact = dict(
-        _con(sf001).execute(f"""
+        _con(folder).execute(f"""
             SELECT trim(state, {WS}) s, count(DISTINCT trim(city, {WS}))
             FROM incidents
             WHERE n_fields >= 13 AND trim(country, {WS}) = 'United States'
               AND trim(state, {WS}) <> '' AND trim(city, {WS}) <> ''
             GROUP BY 1""").fetchall()
     )
-    got = {r["state"]: r["cities"] for r in jobs.approx_distinct_cities_by_state(spark, sf001).collect()}
+    got = {r["state"]: r["cities"] for r in jobs.approx_distinct_cities_by_state(spark, folder).collect()}
     assert set(got) == set(exact)
     for state, true in exact.items():
         if true < 100:
@@ -126,7 +131,7 @@ def _windows(sessions, horizons=(1, 5, 10)):
                     yield stock, day, h, by_day[day], None, None, None
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
 def test_cumulative_returns_match_a_brute_force_walk(spark, folder_name):
     folder = os.path.join(data_root(), folder_name)
     days = {r[0] for r in jobs.incident_days(spark, folder).collect()}
@@ -139,18 +144,18 @@ def test_cumulative_returns_match_a_brute_force_walk(spark, folder_name):
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
-def test_event_windows_by_attack_type_match_a_brute_force_walk(spark, sf001):
+def test_event_windows_by_attack_type_match_a_brute_force_walk(spark, folder):
     types_by_day = defaultdict(set)
     for day, attack_type in (
-        jobs.clean_us_incidents(spark, sf001).selectExpr("try_to_date(date, 'yyyy-M-d')", "attack_type").collect()
+        jobs.clean_us_incidents(spark, folder).selectExpr("try_to_date(date, 'yyyy-M-d')", "attack_type").collect()
     ):
         if day is not None:
             types_by_day[day].add(attack_type)
     groups = defaultdict(list)
-    for stock, day, h, *_rest, pct in _windows(_sessions(sf001)):
+    for stock, day, h, *_rest, pct in _windows(_sessions(folder)):
         for attack_type in types_by_day.get(day, {None}):
             groups[(attack_type, h)].append(pct)
-    got = {(r["attack_type"], r["horizon"]): r for r in jobs.event_window_by_attack_type(spark, sf001).collect()}
+    got = {(r["attack_type"], r["horizon"]): r for r in jobs.event_window_by_attack_type(spark, folder).collect()}
     assert set(got) == set(groups)
     for key, values in groups.items():
         complete = [v for v in values if v is not None]
