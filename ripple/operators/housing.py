@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripple.functions import exact_mean, parse_once, quantize, strip, to_double
-from ripple.operators.incidents import COUNTRY, casualties_by_state, incidents_by_state
+from ripple.functions import exact_mean, parse_once, quantize, strip, to_day, to_double
+from ripple.operators.incidents import COUNTRY, casualties_by_state, incidents_by_state, incidents_by_state_year
 
 
 def accepted_listings(listings: DataFrame, min_fields: int = 9) -> DataFrame:
@@ -106,3 +106,30 @@ def approx_median_price_by_state(listings: DataFrame, accuracy: int = 10000) ->
         F.count(F.lit(1)).alias("listings"),
         F.percentile_approx("price", 0.5, accuracy).alias("median_price"),
     )
+
+
+def state_year_price_trend(listings: DataFrame, incidents: DataFrame, country: str = COUNTRY) -> DataFrame:
+    """``state, year, listings, avg_price, incidents`` per state and sale year.
+
+    Accepted listings (as in the state report) whose stripped
+    ``prev_sold_date`` is a valid date are grouped by state and the year of
+    that date; the mean price is rounded to cents.  Beside it stands the
+    state's incident count of that year (0 if none); state-years with
+    incidents but no dated listing are absent.  Both sides are reduced to one
+    row per (state, year) before the join.
+    """
+    rows = parse_once(
+        listings.where(F.col("n_fields") >= 9),
+        _state=strip(F.col("state")),
+        _price=to_double(F.col("price")),
+        _sold=to_day(strip(F.col("prev_sold_date"))),
+    )
+    dated = rows.where((F.col("_state") != "") & F.col("_price").isNotNull() & F.col("_sold").isNotNull())
+    prices = dated.groupBy(F.col("_state").alias("state"), F.year("_sold").cast("long").alias("year")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        quantize(exact_mean(F.col("_price"), 6), 2).alias("avg_price"),
+    )
+    counts = incidents_by_state_year(incidents, country)
+    return prices.join(counts, ["state", "year"], "left").select(
+        "state", "year", "listings", "avg_price", F.coalesce(F.col("incidents"), F.lit(0)).alias("incidents")
+    )

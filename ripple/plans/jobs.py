@@ -357,6 +357,12 @@ def approx_median_price_by_state(spark: SparkSession, tables_dir: str) -> DataFr
     return housing.approx_median_price_by_state(Tables(spark, tables_dir).listings)
 
 
+def state_incident_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and sale year: dated listings, their mean price and the year's incidents."""
+    t = Tables(spark, tables_dir)
+    return housing.state_year_price_trend(t.listings, t.incidents)
+
+
 def state_price_attack_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.correlation(state_price_report(spark, tables_dir), "avg_price", "num_attacks", "states")
 
