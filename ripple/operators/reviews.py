@@ -120,15 +120,11 @@ def reviewed_month_report(incidents: DataFrame, reviews: DataFrame, first=2010,
     )
 
 
-def site_rating_report(
-    incidents: DataFrame, reviews: DataFrame, parks: DataFrame, first=2010, last=2017
-) -> DataFrame:
-    """``site, year, month, terror_attacks, avg_reviews`` per park and month.
+def site_attacks(incidents: DataFrame, parks: DataFrame, first=2010, last=2017) -> DataFrame:
+    """``site, year, month, terror_attacks``: incidents in each park's stripped country.
 
-    Incidents count for every park in their stripped country; reviews count
-    for the park named by their stripped branch (unknown branches are
-    ignored).  Incidents are first reduced to one row per (country, month), so
-    only that small table meets the parks.
+    Incidents are first reduced to one row per (country, month), so only that
+    small table meets the parks.
     """
     sites = parks.select(F.col("branch").alias("site"), F.col("country").alias("park_country"))
     per_country = (
@@ -136,14 +132,32 @@ def site_rating_report(
         .groupBy(strip(F.col("country")).alias("country"), "year", "month")
         .agg(F.count(F.lit(1)).alias("terror_attacks"))
     )
-    attacks = per_country.join(sites, per_country["country"] == sites["park_country"]).select(
+    return per_country.join(sites, per_country["country"] == sites["park_country"]).select(
         "site", "year", "month", "terror_attacks"
     )
-    ratings = (
+
+
+def site_ratings(reviews: DataFrame, parks: DataFrame, first=2010, last=2017) -> DataFrame:
+    """``site, year, month, avg_reviews`` for reviewed months of known parks."""
+    return (
         mean_rating_by_month(reviews, first, last, 6, by=("branch",))
-        .join(sites.select(F.col("site").alias("branch")), "branch", "left_semi")
+        .join(parks.select(F.col("branch")), "branch", "left_semi")
         .select(F.col("branch").alias("site"), "year", "month", "avg_reviews")
     )
+
+
+def site_rating_report(
+    incidents: DataFrame, reviews: DataFrame, parks: DataFrame, first=2010, last=2017
+) -> DataFrame:
+    """``site, year, month, terror_attacks, avg_reviews`` per park and month.
+
+    Incidents count for every park in their stripped country; reviews count
+    for the park named by their stripped branch (unknown branches are
+    ignored).  A full outer join of :func:`site_attacks` and
+    :func:`site_ratings`, both one row per park and month.
+    """
+    attacks = site_attacks(incidents, parks, first, last)
+    ratings = site_ratings(reviews, parks, first, last)
     return attacks.join(ratings, ["site", "year", "month"], "full").select(
         "site",
         "year",
@@ -153,6 +167,16 @@ def site_rating_report(
     )
 
 
+def reviewed_site_months(incidents: DataFrame, reviews: DataFrame, parks: DataFrame, first=2010, last=2017):
+    """``site, year, month, terror_attacks, avg_reviews`` for the reviewed park-months only."""
+    attacks = site_attacks(incidents, parks, first, last)
+    ratings = site_ratings(reviews, parks, first, last)
+    return ratings.join(attacks, ["site", "year", "month"], "left").select(
+        "site", "year", "month",
+        F.coalesce(F.col("terror_attacks"), F.lit(0)).alias("terror_attacks"), "avg_reviews",
+    )
+
+
 def yearly_rating_attack_report(incidents: DataFrame, reviews: DataFrame, first=2010, last=2017) -> DataFrame:
     """``year, terror_attacks, num_reviews, avg_reviews`` (mean ``NULL`` without reviews)."""
     counts = month_rows(incidents, first, last, 102).groupBy("year").agg(
@@ -208,14 +232,10 @@ def lagged_rating_pairs(
     because incidents before it are not counted.  Both sides are per-park,
     per-month tables, so the pairs number at most parks × months × lags.
     """
-    sites = site_rating_report(incidents, reviews, parks, first, last)
-    reviewed = mean_rating_by_month(reviews, first, last, 6, by=("branch",)).select(
-        F.col("branch").alias("site"), "year", "month"
-    )
     index = F.col("year") * 12 + F.col("month") - 1
     calendar = (F.col("month") >= 1) & (F.col("month") <= 12)
     rated = (
-        sites.join(reviewed, ["site", "year", "month"], "left_semi")
+        site_ratings(reviews, parks, first, last)
         .where(calendar)
         .select("site", F.col("year").alias("rated_year"), F.col("month").alias("rated_month"),
                 index.alias("_rated"), "avg_reviews")
@@ -223,7 +243,11 @@ def lagged_rating_pairs(
         .withColumn("_source", F.col("_rated") - F.col("lag"))
         .where(F.col("_source") >= first * 12)
     )
-    counts = sites.where(calendar).select(F.col("site").alias("_site"), index.alias("_index"), "terror_attacks")
+    counts = (
+        site_attacks(incidents, parks, first, last)
+        .where(calendar)
+        .select(F.col("site").alias("_site"), index.alias("_index"), "terror_attacks")
+    )
     joined = rated.join(
         counts, (rated["site"] == counts["_site"]) & (rated["_source"] == counts["_index"]), "left"
     )

@@ -418,14 +418,7 @@ def attack_month_rating_correlation(spark: SparkSession, tables_dir: str) -> Dat
 def rating_attack_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per park: least-squares line of monthly mean rating on monthly incident count."""
     t = Tables(spark, tables_dir)
-    sites = rev.site_rating_report(t.incidents, t.reviews, t.parks)
-    reviewed = sites.join(
-        rev.mean_rating_by_month(t.reviews, by=("branch",)).select(
-            F.col("branch").alias("site"), "year", "month"
-        ),
-        ["site", "year", "month"],
-        "left_semi",
-    )
+    reviewed = rev.reviewed_site_months(t.incidents, t.reviews, t.parks)
     return stats.least_squares(reviewed, "avg_reviews", "terror_attacks", "months", by=("site",))
 
 
