@@ -54,3 +54,14 @@ def test_landed_bars_are_laid_out_by_session_year(spark, sf001, scratch):
     years = {os.path.basename(p) for p in glob.glob(os.path.join(out, "outcome=accepted", "session_year=*"))}
     assert years and all(y.split("=")[1].isdigit() for y in years)
     assert os.path.isdir(os.path.join(out, "outcome=quarantine"))
+
+
+def test_command_line_runs_a_report_into_a_new_folder(spark, sf0001, scratch):
+    from ripple.__main__ import main, report_names
+
+    assert "incident_market_report" in report_names() and "state_price_report" in report_names()
+    out = os.path.join(scratch, "cli")
+    main(["monthly_rating_report", sf0001, out])
+    (rows,) = _csv_rows(out)
+    assert rows[0] == ["year", "month", "terror_attacks", "avg_reviews"]
+    assert len(rows) - 1 == jobs.monthly_rating_report(spark, sf0001).count()
