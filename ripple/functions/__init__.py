@@ -28,7 +28,6 @@ __all__ = [
     "merged_mean_state",
     "is_int_text",
     "pad2",
-    "parse_once",
     "part",
     "quantize",
     "strip",
@@ -38,23 +37,3 @@ __all__ = [
     "to_int",
 ]
 
-
-def parse_once(df, **parsed):
-    """``df`` plus columns ``parsed`` (name → expression), each evaluated once per row.
-
-    Parsing a text field (strip, pattern check, cast) is the costly part of
-    most expressions here, and its result feeds several others (rounding
-    refers to its input many times).  Catalyst pushes a later filter down
-    through a projection by inlining the projected expression, and filters get
-    no common-subexpression elimination, so a filter on a rounded value would
-    re-parse the text dozens of times per row.  Producing the parsed values
-    with a one-row generator (``inline`` of a one-element array) stores them
-    as plain columns that later filters and projections read, while the
-    filters that only touch raw columns still reach the Parquet scan.
-    """
-    from pyspark.sql import functions as F
-
-    if not parsed:
-        return df
-    row = F.struct(*[expr.alias(name) for name, expr in parsed.items()])
-    return df.select("*", F.inline(F.array(row)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripple.functions import exact_mean, parse_once, quantize, strip, to_day, to_double
+from ripple.functions import exact_mean, quantize, strip, to_day, to_double
 from ripple.operators.incidents import COUNTRY, casualties_by_state, incidents_by_state, incidents_by_state_year
 
 
@@ -21,13 +21,10 @@ def accepted_listings(listings: DataFrame, min_fields: int = 9) -> DataFrame:
     ``state`` and ``status`` come out stripped and ``price`` as a double.  No
     outlier, sign or duplicate filter: repeats and absurd prices count.
     """
-    rows = parse_once(
-        listings.where(F.col("n_fields") >= min_fields),
-        _state=strip(F.col("state")),
-        _price=to_double(F.col("price")),
-    )
-    return rows.where((F.col("_state") != "") & F.col("_price").isNotNull()).select(
-        F.col("_state").alias("state"), strip(F.col("status")).alias("status"), F.col("_price").alias("price")
+    state = strip(F.col("state"))
+    price = to_double(F.col("price"))
+    return listings.where((F.col("n_fields") >= min_fields) & (state != "") & price.isNotNull()).select(
+        state.alias("state"), strip(F.col("status")).alias("status"), price.alias("price")
     )
 
 
@@ -118,16 +115,13 @@ def state_year_price_trend(listings: DataFrame, incidents: DataFrame, country: s
     incidents but no dated listing are absent.  Both sides are reduced to one
     row per (state, year) before the join.
     """
-    rows = parse_once(
-        listings.where(F.col("n_fields") >= 9),
-        _state=strip(F.col("state")),
-        _price=to_double(F.col("price")),
-        _sold=to_day(strip(F.col("prev_sold_date"))),
-    )
-    dated = rows.where((F.col("_state") != "") & F.col("_price").isNotNull() & F.col("_sold").isNotNull())
-    prices = dated.groupBy(F.col("_state").alias("state"), F.year("_sold").cast("long").alias("year")).agg(
+    state = strip(F.col("state"))
+    price = to_double(F.col("price"))
+    sold = to_day(strip(F.col("prev_sold_date")))
+    dated = listings.where((F.col("n_fields") >= 9) & (state != "") & price.isNotNull() & sold.isNotNull())
+    prices = dated.groupBy(state.alias("state"), F.year(sold).cast("long").alias("year")).agg(
         F.count(F.lit(1)).alias("listings"),
-        quantize(exact_mean(F.col("_price"), 6), 2).alias("avg_price"),
+        quantize(exact_mean(price, 6), 2).alias("avg_price"),
     )
     counts = incidents_by_state_year(incidents, country)
     return prices.join(counts, ["state", "year"], "left").select(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripple.functions import exact_mean, parse_once, quantize, strip, symbol_of, to_day, to_double
+from ripple.functions import exact_mean, quantize, strip, symbol_of, to_day, to_double
 from ripple.operators.incidents import CLEAN_COLUMNS, incident_days
 
 MERGED_COLUMNS = ["date", "stock", "open", "close", "difference"]
@@ -28,7 +28,9 @@ def merge_order() -> list[Column]:
     return [F.col(c).asc() for c in MERGED_COLUMNS]
 
 
-def merge_price_bars(bars: DataFrame, on_bad: str = "zero", keep: tuple[str, ...] = ()) -> DataFrame:
+def merge_price_bars(
+    bars: DataFrame, on_bad: str = "zero", keep: tuple[str, ...] = (), drop_zero_open: bool = False
+) -> DataFrame:
     """``date, stock, open, close, difference`` from raw price-file lines.
 
     ``on_bad="zero"``: every line but blank ones (``n_fields = 1``) is kept and
@@ -40,19 +42,20 @@ def merge_price_bars(bars: DataFrame, on_bad: str = "zero", keep: tuple[str, ...
     ``difference = close - open`` uses the unrounded numbers; then open, close
     and difference are each rounded to 4 places.  ``keep`` names raw columns
     to carry along (such as ``file_name`` and ``line_no``).
+
+    ``drop_zero_open`` drops the lines whose rounded open is 0 while they are
+    still raw text (see :func:`nonzero_open`), for callers that go on to
+    :func:`with_pct_change`; testing the rounded column instead would make
+    Catalyst push that filter down by inlining the whole rounding expression,
+    which refers to the parsed open many times.
     """
+    open_ = to_double(F.col("open"))
+    close = to_double(F.col("close"))
     if on_bad == "zero":
         rows = bars.where(F.col("n_fields") != 1)
-        rows = parse_once(
-            rows,
-            _open=F.coalesce(to_double(F.col("open")), F.lit(0.0)),
-            _close=F.coalesce(to_double(F.col("close")), F.lit(0.0)),
-        )
-        open_, close = F.col("_open"), F.col("_close")
+        open_, close = F.coalesce(open_, F.lit(0.0)), F.coalesce(close, F.lit(0.0))
     elif on_bad == "fail":
         rows = bars.where(F.col("n_fields") >= 5)
-        rows = parse_once(rows, _open=to_double(F.col("open")), _close=to_double(F.col("close")))
-        open_, close = F.col("_open"), F.col("_close")
         bad = open_.isNull() | close.isNull()
         message = F.concat(
             F.lit("unparseable open or close in "),
@@ -63,6 +66,8 @@ def merge_price_bars(bars: DataFrame, on_bad: str = "zero", keep: tuple[str, ...
         open_ = F.when(bad, F.raise_error(message).cast("double")).otherwise(open_)
     else:
         raise ValueError(f"on_bad must be 'zero' or 'fail', not {on_bad!r}")
+    if drop_zero_open:
+        rows = rows.where(nonzero_open(F.coalesce(to_double(F.col("open")), F.lit(0.0))))
     return rows.select(
         *[F.col(c) for c in keep],
         F.col("date"),
@@ -73,6 +78,15 @@ def merge_price_bars(bars: DataFrame, on_bad: str = "zero", keep: tuple[str, ...
     )
 
 
+def nonzero_open(open_: Column) -> Column:
+    """True when ``open_`` (a double) does not round to 0 at four places.
+
+    The double nearest 0.00005 lies just above it and rounds up, and every
+    smaller magnitude rounds to 0, so the test is ``abs(open) >= 5e-05``.
+    """
+    return F.abs(open_) >= 5e-05
+
+
 def bars_on_days(merged: DataFrame, days: DataFrame) -> DataFrame:
     """Merged bars whose date text reads as a calendar date in ``days``.
 
@@ -92,13 +106,14 @@ def bars_off_days(merged: DataFrame, days: DataFrame) -> DataFrame:
     return valid.join(F.broadcast(days), to_day(valid["date"]) == days["incident_day"], "left_anti")
 
 
-def with_pct_change(bars: DataFrame) -> DataFrame:
+def with_pct_change(bars: DataFrame, zero_open_dropped: bool = False) -> DataFrame:
     """Drop bars whose rounded open is 0; add ``pct_difference`` rounded to 4 places.
 
     ``pct_difference = (difference / open) * 100`` from the rounded values, in
-    that order.
+    that order.  ``zero_open_dropped`` says the bars were merged with
+    ``drop_zero_open=True``, so no bar with a zero open is left to drop.
     """
-    kept = bars.where(F.col("open") != 0)
+    kept = bars if zero_open_dropped else bars.where(F.col("open") != 0)
     pct = F.try_divide(F.col("difference"), F.col("open")) * 100.0
     return kept.withColumn("pct_difference", quantize(pct, 4))
 
@@ -122,10 +137,11 @@ def daily_change_by_day_class(price_bars: DataFrame, cleaned: DataFrame) -> Data
     :func:`incident_day_returns`; the others are the baseline days.
     """
     days = incident_days(cleaned)
-    merged = merge_price_bars(price_bars, "zero")
+    merged = merge_price_bars(price_bars, "zero", drop_zero_open=True)
     valid = merged.where(to_day(F.col("date")).isNotNull())
     tagged = valid.join(F.broadcast(days), to_day(valid["date"]) == days["incident_day"], "left")
-    pct = with_pct_change(tagged.withColumn("on_incident_day", F.col("incident_day").isNotNull()))
+    flagged = tagged.withColumn("on_incident_day", F.col("incident_day").isNotNull())
+    pct = with_pct_change(flagged, zero_open_dropped=True)
     return pct.groupBy("on_incident_day", strip(F.col("date")).alias("date")).agg(
         F.count(F.lit(1)).alias("num_bars"),
         quantize(exact_mean(F.col("pct_difference"), 4), 4).alias("avg_pct_difference"),
@@ -134,8 +150,8 @@ def daily_change_by_day_class(price_bars: DataFrame, cleaned: DataFrame) -> Data
 
 def pct_bars_on_incident_days(price_bars: DataFrame, cleaned: DataFrame, keep=()) -> DataFrame:
     """Bars on incident days with their percentage change."""
-    merged = merge_price_bars(price_bars, "zero", keep)
-    return with_pct_change(bars_on_days(merged, incident_days(cleaned)))
+    merged = merge_price_bars(price_bars, "zero", keep, drop_zero_open=True)
+    return with_pct_change(bars_on_days(merged, incident_days(cleaned)), zero_open_dropped=True)
 
 
 def incident_day_returns(price_bars: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -177,15 +193,12 @@ def session_windows(price_bars: DataFrame, horizons: tuple[int, ...] = (1, 5, 10
     symbol has at most one row per calendar day, so no window partition grows
     beyond the calendar however skewed the files are.
     """
-    rows = parse_once(
-        price_bars.where(F.col("n_fields") >= 5),
-        _session=to_day(F.col("date")),
-        _close=to_double(F.col("close")),
-    )
+    session = to_day(F.col("date"))
+    close = to_double(F.col("close"))
     sessions = (
-        rows.where(F.col("_session").isNotNull() & (F.col("_close") > 0))
-        .groupBy(symbol_of(F.col("file_name")).alias("stock"), F.col("_session").alias("session"))
-        .agg(F.max_by(F.col("_close"), F.col("line_no")).alias("close"))
+        price_bars.where((F.col("n_fields") >= 5) & session.isNotNull() & (close > 0))
+        .groupBy(symbol_of(F.col("file_name")).alias("stock"), session.alias("session"))
+        .agg(F.max_by(close, F.col("line_no")).alias("close"))
     )
     w = Window.partitionBy("stock").orderBy("session")
     leads = sessions.select(

@@ -145,8 +145,9 @@ def daily_incident_market_summary(spark: SparkSession, tables_dir: str) -> DataF
 def baseline_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean same-day change on trading days without a cleaned incident."""
     t = Tables(spark, tables_dir)
-    merged = markets.merge_price_bars(t.price_bars, "zero")
-    off = markets.with_pct_change(markets.bars_off_days(merged, inc.incident_days(_cleaned(t))))
+    merged = markets.merge_price_bars(t.price_bars, "zero", drop_zero_open=True)
+    off_days = markets.bars_off_days(merged, inc.incident_days(_cleaned(t)))
+    off = markets.with_pct_change(off_days, zero_open_dropped=True)
     return off.groupBy(strip(F.col("date")).alias("date")).agg(
         F.count(F.lit(1)).alias("num_bars"),
         quantize(exact_mean(F.col("pct_difference"), 4), 4).alias("avg_pct_difference"),

@@ -164,8 +164,8 @@ DAILY_STORE_SCHEMA = StructType(
 
 def file_contributions(delivery: DataFrame, days: DataFrame) -> DataFrame:
     """Per (stripped date, file): mean parts of the file's incident-day percentage changes."""
-    merged = markets.merge_price_bars(delivery, "zero", keep=("file_name",))
-    pct = markets.with_pct_change(markets.bars_on_days(merged, days))
+    merged = markets.merge_price_bars(delivery, "zero", keep=("file_name",), drop_zero_open=True)
+    pct = markets.with_pct_change(markets.bars_on_days(merged, days), zero_open_dropped=True)
     date = strip(F.col("date"))
     return pct.groupBy(date.alias("date"), "file_name").agg(*mean_state(F.col("pct_difference"), 4, "pct"))
 

@@ -32,13 +32,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read raw table ``name`` from ``folder`` (``<folder>/<name>.parquet``).
 
     The declared schema is applied so that a job never depends on schema
-    inference and a missing column fails at analysis time.
+    inference and a missing column fails at analysis time.  A table stored
+    as fewer splits than the session's default parallelism (a small export
+    written as one file) is spread round-robin over that many partitions, so
+    the parsing before the first aggregation does not run in one task; large
+    tables already scan in many splits and are left as they are.
+    ``spread=False`` keeps the stored row order (one split per file).
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    parallelism = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df
 
 
 class Tables:

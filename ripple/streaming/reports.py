@@ -60,9 +60,9 @@ def start_incident_market_report(
     where the day had no trading); the file sink's log makes a restart emit
     each input row exactly once.
     """
-    merged = markets.merge_price_bars(price_bars, "zero")
+    merged = markets.merge_price_bars(price_bars, "zero", drop_zero_open=True)
     valid = merged.where(to_day(F.col("date")).isNotNull())
-    daily = pin(markets.daily_mean_change(markets.with_pct_change(valid)))
+    daily = pin(markets.daily_mean_change(markets.with_pct_change(valid, zero_open_dropped=True)))
     cleaned = clean_us_incidents(read_stream(spark, incident_folder, "incidents", files_per_batch))
     rows = markets.attach_daily_change(cleaned, daily)
     return start_append_query(rows, checkpoint, output, trigger, "incident_market_report")
