@@ -16,6 +16,8 @@ rows were split into partitions or on the order a shuffle delivers them.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -50,18 +52,34 @@ def quantize(x: Column, places: int) -> Column:
     return F.when(F.abs(x) < 2.0**53 / scale, n / scale + 0.0).otherwise(x)
 
 
-def exact_mean(x: Column, scale: int) -> Column:
+def exact_mean(x: Column, scale: int, rounded: bool = False) -> Column:
     """Aggregate: the mean of a double column, independent of row order.
 
     Values are summed as ``decimal(38, scale)`` (exact for values that carry at
     most ``scale`` decimals, such as already-rounded prices or percentages),
     then the sum is divided by the count in double precision.  A group holding
     a value of magnitude 1e15 or more falls back to Spark's ``avg``.
+
+    ``rounded=True`` says every value is already rounded to ``scale`` places.
+    Then a value below ``2**52 / 10**scale`` in magnitude is summed as the
+    integer ``rint(x * 10**scale)``, which has exactly the digits the decimal
+    cast would give but skips the cast's trip through the number's text; the
+    sum is the same decimal either way.
     """
     fits = F.abs(x) < _DECIMAL_LIMIT
-    dec = F.when(fits, x).cast(DecimalType(38, scale))
     unfit = F.count(F.when(~fits, F.lit(1)))
-    exact = F.try_divide(F.sum(dec).cast("double"), F.count(x).cast("double"))
+    if rounded:
+        factor = float(10**scale)
+        small = F.abs(x) < 2.0**52 / factor
+        units = F.sum(F.when(small, F.rint(x * factor)).cast("long").cast(DecimalType(38, 0)))
+        rest = F.sum(F.when(fits & ~small, x).cast(DecimalType(38, scale)))
+        step = F.lit(Decimal(1).scaleb(-scale))
+        total = F.coalesce(units, F.lit(0).cast(DecimalType(38, 0))) * step + F.coalesce(
+            rest, F.lit(0).cast(DecimalType(38, scale))
+        )
+    else:
+        total = F.sum(F.when(fits, x).cast(DecimalType(38, scale)))
+    exact = F.try_divide(total.cast("double"), F.count(x).cast("double"))
     return F.when(unfit == 0, exact).otherwise(F.avg(x))
 
 

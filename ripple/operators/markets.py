@@ -124,7 +124,7 @@ def daily_mean_change(bars: DataFrame, value: str = "pct_difference") -> DataFra
     Repeated bars count each time.  A date without bars has no row.
     """
     return bars.groupBy(strip(F.col("date")).alias("date")).agg(
-        quantize(exact_mean(F.col(value), 4), 4).alias("avg_pct_difference")
+        quantize(exact_mean(F.col(value), 4, rounded=True), 4).alias("avg_pct_difference")
     )
 
 
@@ -144,7 +144,7 @@ def daily_change_by_day_class(price_bars: DataFrame, cleaned: DataFrame) -> Data
     pct = with_pct_change(flagged, zero_open_dropped=True)
     return pct.groupBy("on_incident_day", strip(F.col("date")).alias("date")).agg(
         F.count(F.lit(1)).alias("num_bars"),
-        quantize(exact_mean(F.col("pct_difference"), 4), 4).alias("avg_pct_difference"),
+        quantize(exact_mean(F.col("pct_difference"), 4, rounded=True), 4).alias("avg_pct_difference"),
     )
 
 

@@ -150,7 +150,7 @@ def baseline_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     off = markets.with_pct_change(off_days, zero_open_dropped=True)
     return off.groupBy(strip(F.col("date")).alias("date")).agg(
         F.count(F.lit(1)).alias("num_bars"),
-        quantize(exact_mean(F.col("pct_difference"), 4), 4).alias("avg_pct_difference"),
+        quantize(exact_mean(F.col("pct_difference"), 4, rounded=True), 4).alias("avg_pct_difference"),
     )
 
 
@@ -166,7 +166,7 @@ def incident_vs_baseline_change(spark: SparkSession, tables_dir: str) -> DataFra
     label = F.when(F.col("on_incident_day"), F.lit("incident")).otherwise(F.lit("other"))
     return daily.groupBy(label.alias("day_class")).agg(
         F.count(F.lit(1)).alias("days"),
-        exact_mean(v, 4).alias("mean_daily_change"),
+        exact_mean(v, 4, rounded=True).alias("mean_daily_change"),
         F.try_divide(F.count(F.when(v < 0, 1)), F.count(v)).alias("share_negative"),
     )
 
@@ -176,7 +176,7 @@ def symbol_incident_day_change(spark: SparkSession, tables_dir: str) -> DataFram
     return _pct_bars(Tables(spark, tables_dir)).groupBy("stock").agg(
         F.count_distinct("date").alias("incident_days"),
         F.count(F.lit(1)).alias("bars"),
-        quantize(exact_mean(F.col("pct_difference"), 4), 4).alias("avg_pct_difference"),
+        quantize(exact_mean(F.col("pct_difference"), 4, rounded=True), 4).alias("avg_pct_difference"),
     )
 
 
@@ -189,7 +189,7 @@ def change_by_attack_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.groupBy("attack_type").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count(v).alias("matched"),
-        exact_mean(v, 4).alias("mean_change"),
+        exact_mean(v, 4, rounded=True).alias("mean_change"),
     )
 
 
@@ -205,7 +205,7 @@ def yearly_market_incident_summary(spark: SparkSession, tables_dir: str) -> Data
     daily = markets.incident_day_returns(t.price_bars, cleaned)
     trading = daily.groupBy(F.year(to_day(F.col("date"))).cast("long").alias("year")).agg(
         F.count(F.lit(1)).alias("trading_days"),
-        exact_mean(F.col("avg_pct_difference"), 4).alias("mean_change"),
+        exact_mean(F.col("avg_pct_difference"), 4, rounded=True).alias("mean_change"),
     )
     return per_year.join(trading, per_year["year"].eqNullSafe(trading["year"]), "left").select(
         per_year["year"],
@@ -233,7 +233,7 @@ def state_market_change(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("n").alias("incidents"),
         F.count(F.lit(1)).alias("incident_dates"),
         F.count(v).alias("matched_dates"),
-        exact_mean(v, 4).alias("mean_change"),
+        exact_mean(v, 4, rounded=True).alias("mean_change"),
     )
 
 
@@ -286,7 +286,7 @@ def market_move_by_casualty_band(spark: SparkSession, tables_dir: str) -> DataFr
         F.count(F.lit(1)).alias("days"),
         F.sum("incidents").alias("incidents"),
         F.count(v).alias("trading_days"),
-        exact_mean(v, 4).alias("mean_change"),
+        exact_mean(v, 4, rounded=True).alias("mean_change"),
     )
 
 
@@ -314,7 +314,7 @@ def event_window_by_attack_type(spark: SparkSession, tables_dir: str) -> DataFra
     return tagged.groupBy("attack_type", "horizon").agg(
         F.count(F.lit(1)).alias("windows"),
         F.count(v).alias("complete_windows"),
-        exact_mean(v, 4).alias("mean_cumulative_pct"),
+        exact_mean(v, 4, rounded=True).alias("mean_cumulative_pct"),
     )
 
 

@@ -126,3 +126,14 @@ def test_quantize_near_the_largest_magnitudes_with_fractions(spark):
     assert got == [float("%.4f" % v) for v in values]
     got2 = [r[0] for r in _doubles(spark, values).select(quantize(F.col("x"), 2)).collect()]
     assert got2 == [round(v, 2) for v in values]
+
+
+@pytest.mark.parametrize("extra", [[], [4.6e11 + 0.0625], [2e15], [None]])
+def test_rounded_mean_equals_the_decimal_mean(spark, extra):
+    rng = random.Random(5)
+    # Values already rounded to 4 places, as every percentage change is.
+    values = [rng.randint(-10**9, 10**9) / 10**4 for _ in range(400)] + [0.0001, -0.0002, 123.4567] + extra
+    df = spark.createDataFrame([(i % 3, v) for i, v in enumerate(values)], "k int, x double")
+    plain = df.groupBy("k").agg(exact_mean(F.col("x"), 4).alias("m")).orderBy("k").collect()
+    fast = df.groupBy("k").agg(exact_mean(F.col("x"), 4, rounded=True).alias("m")).orderBy("k").collect()
+    assert [r["m"] for r in fast] == [r["m"] for r in plain]
