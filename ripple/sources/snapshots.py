@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
@@ -39,7 +40,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly under ``folder`` (empty if it does not exist)."""
-    fs, p = _fs(spark, folder)
+    fs, p = filesystem(spark, folder)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
