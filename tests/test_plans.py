@@ -95,3 +95,13 @@ def test_month_counts_add_up_to_the_accepted_incidents(spark, sf001):
     assert by_month == totals["accepted_incidents"]
     report_rows = jobs.incident_market_report(spark, sf001).count()
     assert totals["report_rows"] == report_rows
+
+
+def test_single_file_tables_are_spread_after_the_pushed_down_scan(spark, sf001):
+    incidents = read_table(spark, sf001, "incidents")
+    assert incidents.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    text = plan_text(spark, inc.clean_us_incidents(incidents))
+    assert "RoundRobinPartitioning" in text
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(n_fields,102\)", text)
+    kept = read_table(spark, sf001, "incidents", spread=False)
+    assert "RoundRobinPartitioning" not in plan_text(spark, kept)
