@@ -48,3 +48,14 @@ def text_bytes(text: Column | str = "text") -> Column:
     """
     column = F.col(text) if isinstance(text, str) else text
     return F.coalesce(column, F.lit("")).cast("binary")
+
+
+def join_dealt(rows: DataFrame, few: DataFrame, keys: list[str], by: Column | str, turns: int = 32) -> DataFrame:
+    """Inner join of ``rows`` with ``few``, which has one row per key, for keys that hold many of the rows.
+
+    The rows of a key are dealt over ``turns`` tasks by the hash of ``by``,
+    and its row of ``few`` goes to each of them.
+    """
+    rows = rows.withColumn("_turn", F.pmod(F.xxhash64(by), F.lit(turns)))
+    few = few.withColumn("_turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))))
+    return rows.join(few, [*keys, "_turn"]).drop("_turn")

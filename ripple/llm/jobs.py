@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm import exact_dedup, packing, simhash, tokenizing
-from ripple.llm.corpus import read_documents
+from ripple.llm import (
+    exact_dedup,
+    html_text,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    simhash,
+    tokenizing,
+)
+from ripple.llm.corpus import hash_split, read_documents
 
 #: Token id that ends every document of a training sequence.
 END_ID = 2
@@ -32,3 +42,46 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has credentials, with counts and a digest of those found by pattern alone."""
+    found = secrets.find_secrets(read_documents(spark, folder))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in secrets.BASE_KINDS],
+        F.sha2(secrets.listed(base), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+    )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus with its small sources repeated and its large ones thinned, in random order."""
+    return mixing.mix(read_documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of good quality, learnt from three quarters of the labels."""
+    docs = read_documents(spark, folder)
+    held_out = hash_split("doc_id", 4) == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    weights = quality_classifier.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    scored = quality_classifier.score(docs.select("doc_id", "text"), weights)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and whether the quality rules keep it."""
+    return quality_rules.judge(read_documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_removed_words",
+    )
