@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ripple.llm import (
     exact_dedup,
     html_text,
+    language_model,
     mixing,
     packing,
     quality_classifier,
@@ -85,3 +86,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_removed_words",
     )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under models of four fifths of the corpus."""
+    docs = read_documents(spark, folder)
+    held_out = hash_split("doc_id", 5) == 1
+    scored = language_model.score(docs, docs.where(~held_out))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
