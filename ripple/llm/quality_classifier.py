@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripple.llm.corpus import text_bytes
@@ -116,17 +116,24 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     return np.frombuffer(model["weights"], np.float32) if model else np.zeros(1 << settings.bits, np.float32)
 
 
+def _scored(texts: Column, weights: np.ndarray) -> Column:
+    bits = len(weights).bit_length() - 1
+
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        return pd.Series([probability(weights, *features(text, bits)) for text in texts], dtype=float)
+
+    return scored(text_bytes(texts))
+
+
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``docs`` plus ``score``, the probability of label 1; a column of that name is replaced.
 
     A null text counts as empty.
     """
-    bits = len(weights).bit_length() - 1
-    kept = [name for name in docs.columns if name != "score"]
-    row = docs.select(F.struct(*kept).alias("row"), text_bytes().alias("text"))
+    return docs.withColumn("score", _scored(F.col("text"), weights))
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series([probability(weights, *features(text, bits)) for text in texts], dtype=float)
 
-    return row.select("row.*", scored("text").alias("score"))
+def keep(docs: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """The rows of ``docs`` whose probability of label 1 is at least ``least``."""
+    return docs.where(_scored(F.col("text"), weights) >= least)
