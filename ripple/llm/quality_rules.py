@@ -135,7 +135,7 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     )
 
 
-def without_lines(text: Column, boilerplate: Column) -> Column:
-    """The text without the lines whose keys are in ``boilerplate``."""
+def without_lines(text: str, boilerplate: str) -> Column:
+    """Column ``text`` without the lines whose keys are in column ``boilerplate``."""
     keep = lambda line: ~F.array_contains(boilerplate, _line(line)["key"])
     return F.array_join(F.filter(F.split(text, "\n", -1), keep), "\n")
