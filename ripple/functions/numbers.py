@@ -25,9 +25,13 @@ from pyspark.sql.types import DecimalType
 # 2**27 + 1, Veltkamp's constant that splits a double into two 26-bit halves.
 _SPLITTER = 134217729.0
 
-# Largest magnitude summed as a decimal; anything larger falls back to a
-# floating-point mean so that a decimal sum can never overflow.
-_DECIMAL_LIMIT = 1e15
+# Decimal digits; a sum leaves 12 of them for the number of rows.
+_DIGITS, _ROW_DIGITS = 38, 12
+
+
+def _decimal_limit(scale: int) -> float:
+    """Magnitude from which values are summed as doubles, so that a decimal sum cannot overflow."""
+    return min(1e15, float(10 ** (_DIGITS - _ROW_DIGITS - scale)))
 
 
 def quantize(x: Column, places: int) -> Column:
@@ -56,9 +60,9 @@ def exact_mean(x: Column, scale: int, rounded: bool = False) -> Column:
     """Aggregate: the mean of a double column, independent of row order.
 
     Values are summed as ``decimal(38, scale)`` (exact for values that carry at
-    most ``scale`` decimals, such as already-rounded prices or percentages),
-    then the sum is divided by the count in double precision.  A group holding
-    a value of magnitude 1e15 or more falls back to Spark's ``avg``.
+    most ``scale`` decimals, such as already-rounded prices or percentages).
+    Values too large for that are summed as doubles, and both sums together
+    are divided by the count.
 
     ``rounded=True`` says every value is already rounded to ``scale`` places.
     Then a value below ``2**52 / 10**scale`` in magnitude is summed as the
@@ -66,42 +70,47 @@ def exact_mean(x: Column, scale: int, rounded: bool = False) -> Column:
     cast would give but skips the cast's trip through the number's text; the
     sum is the same decimal either way.
     """
-    fits = F.abs(x) < _DECIMAL_LIMIT
-    unfit = F.count(F.when(~fits, F.lit(1)))
+    fits = F.abs(x) < _decimal_limit(scale)
+    total = _decimal_sum(x, fits, scale)
     if rounded:
         factor = float(10**scale)
         small = F.abs(x) < 2.0**52 / factor
-        units = F.sum(F.when(small, F.rint(x * factor)).cast("long").cast(DecimalType(38, 0)))
-        rest = F.sum(F.when(fits & ~small, x).cast(DecimalType(38, scale)))
+        units = F.sum(F.when(small, F.rint(x * factor)).cast("long").cast(DecimalType(_DIGITS, 0)))
         step = F.lit(Decimal(1).scaleb(-scale))
-        total = F.coalesce(units, F.lit(0).cast(DecimalType(38, 0))) * step + F.coalesce(
-            rest, F.lit(0).cast(DecimalType(38, scale))
-        )
-    else:
-        total = F.sum(F.when(fits, x).cast(DecimalType(38, scale)))
-    exact = F.try_divide(total.cast("double"), F.count(x).cast("double"))
-    return F.when(unfit == 0, exact).otherwise(F.avg(x))
+        total = _or_zero(units, 0) * step + _or_zero(_decimal_sum(x, fits & ~small, scale), scale)
+    return _mean(total, F.sum(F.when(~fits, x)), F.count(x))
+
+
+def _decimal_sum(x: Column, where: Column, scale: int) -> Column:
+    return F.sum(F.when(where, x).cast(DecimalType(_DIGITS, scale)))
+
+
+def _or_zero(total: Column, scale: int) -> Column:
+    return F.coalesce(total, F.lit(0).cast(DecimalType(_DIGITS, scale)))
+
+
+def _mean(total: Column, rest: Column, count: Column) -> Column:
+    both = F.coalesce(total.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
+    return F.try_divide(both, count.cast("double"))
 
 
-# Names of the four parts of a mergeable mean, after a prefix.
-MEAN_PARTS = ("sum", "n", "unfit", "fsum")
+# Names of the parts of a mergeable mean, after a prefix.
+MEAN_PARTS = ("sum", "n", "rest")
 
 
 def mean_state(x: Column, scale: int, prefix: str) -> list[Column]:
     """Aggregates holding :func:`exact_mean` as parts that add up across batches.
 
-    ``<prefix>_sum`` (decimal sum of the values below 1e15), ``<prefix>_n``
-    (non-null count), ``<prefix>_unfit`` (values too large for the decimal) and
-    ``<prefix>_fsum`` (double sum, used only when ``unfit`` is not 0).  Parts of
-    two batches combine by adding them (:func:`merged_mean_state`), so a
-    streaming or incremental job keeps these per key instead of the rows.
+    ``<prefix>_sum`` (decimal sum), ``<prefix>_n`` (non-null count) and
+    ``<prefix>_rest`` (double sum of the values too large for the decimal).
+    Parts of two batches combine by adding them (:func:`merged_mean_state`), so
+    a streaming or incremental job keeps these per key instead of the rows.
     """
-    fits = F.abs(x) < _DECIMAL_LIMIT
+    fits = F.abs(x) < _decimal_limit(scale)
     return [
-        F.sum(F.when(fits, x).cast(DecimalType(38, scale))).alias(f"{prefix}_sum"),
+        _decimal_sum(x, fits, scale).alias(f"{prefix}_sum"),
         F.count(x).alias(f"{prefix}_n"),
-        F.count(F.when(~fits, F.lit(1))).alias(f"{prefix}_unfit"),
-        F.sum(x).alias(f"{prefix}_fsum"),
+        F.sum(F.when(~fits, x)).alias(f"{prefix}_rest"),
     ]
 
 
@@ -112,7 +121,4 @@ def merged_mean_state(prefix: str) -> list[Column]:
 
 def mean_of_state(prefix: str) -> Column:
     """The mean held by the parts ``<prefix>_*``, equal to :func:`exact_mean` of the rows."""
-    n = F.col(f"{prefix}_n").cast("double")
-    exact = F.try_divide(F.col(f"{prefix}_sum").cast("double"), n)
-    rough = F.try_divide(F.col(f"{prefix}_fsum"), n)
-    return F.when(F.coalesce(F.col(f"{prefix}_unfit"), F.lit(0)) == 0, exact).otherwise(rough)
+    return _mean(*[F.col(f"{prefix}_{p}") for p in ("sum", "rest", "n")])

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ripple.functions import exact_mean, quantize, strip, to_day, to_double
 from ripple.operators.incidents import COUNTRY, casualties_by_state, incidents_by_state, incidents_by_state_year
 
+# Decimals of a price that its exact sums keep.
+PRICE_SCALE = 12
+
 
 def accepted_listings(listings: DataFrame, min_fields: int = 9) -> DataFrame:
     """Listings with a non-empty stripped ``state`` and a finite ``price``.
@@ -30,7 +33,7 @@ def accepted_listings(listings: DataFrame, min_fields: int = 9) -> DataFrame:
 
 def mean_price_by_state(listings: DataFrame, scale: int | None = 2) -> DataFrame:
     """``state, avg_price, listings``; the mean is rounded to ``scale`` places (``None``: unrounded)."""
-    mean = exact_mean(F.col("price"), 6)
+    mean = exact_mean(F.col("price"), PRICE_SCALE)
     avg = quantize(mean, scale) if scale is not None else mean
     return accepted_listings(listings).groupBy("state").agg(
         avg.alias("avg_price"), F.count(F.lit(1)).alias("listings")
@@ -72,7 +75,7 @@ def state_price_stats(listings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        exact_mean(F.col("price"), 6).alias("avg_price"),
+        exact_mean(F.col("price"), PRICE_SCALE).alias("avg_price"),
     )
 
 
@@ -84,7 +87,7 @@ def listing_status_by_state(listings: DataFrame) -> DataFrame:
     """
     accepted = accepted_listings(listings)
     by_status = accepted.groupBy("state", "status").agg(
-        F.count(F.lit(1)).alias("listings"), exact_mean(F.col("price"), 6).alias("avg_price")
+        F.count(F.lit(1)).alias("listings"), exact_mean(F.col("price"), PRICE_SCALE).alias("avg_price")
     )
     totals = by_status.groupBy(F.col("state").alias("_state")).agg(F.sum("listings").alias("_total"))
     return by_status.join(totals, F.col("state") == F.col("_state")).select(
@@ -121,7 +124,7 @@ def state_year_price_trend(listings: DataFrame, incidents: DataFrame, country: s
     dated = listings.where((F.col("n_fields") >= 9) & (state != "") & price.isNotNull() & sold.isNotNull())
     prices = dated.groupBy(state.alias("state"), F.year(sold).cast("long").alias("year")).agg(
         F.count(F.lit(1)).alias("listings"),
-        quantize(exact_mean(price, 6), 2).alias("avg_price"),
+        quantize(exact_mean(price, PRICE_SCALE), 2).alias("avg_price"),
     )
     counts = incidents_by_state_year(incidents, country)
     return prices.join(counts, ["state", "year"], "left").select(

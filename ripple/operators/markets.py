@@ -63,7 +63,8 @@ def merge_price_bars(
             F.lit(" line "),
             F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
         )
-        open_ = F.when(bad, F.raise_error(message).cast("double")).otherwise(open_)
+        # In a filter, so that the check runs whatever columns are read afterwards.
+        rows = rows.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     else:
         raise ValueError(f"on_bad must be 'zero' or 'fail', not {on_bad!r}")
     if drop_zero_open:
@@ -87,23 +88,29 @@ def nonzero_open(open_: Column) -> Column:
     return F.abs(open_) >= 5e-05
 
 
-def bars_on_days(merged: DataFrame, days: DataFrame) -> DataFrame:
-    """Merged bars whose date text reads as a calendar date in ``days``.
+def spellings(days: DataFrame) -> DataFrame:
+    """``day_text``: every text that reads as one of ``days`` (month and day with or without a leading zero)."""
+    forms = [F.date_format("incident_day", f) for f in ("yyyy-MM-dd", "yyyy-MM-d", "yyyy-M-dd", "yyyy-M-d")]
+    return days.where("incident_day is not null").select(F.explode(F.array_distinct(F.array(*forms))).alias("day_text"))
+
+
+def bars_on_days(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """Bars, raw or merged, whose date text reads as a calendar date in ``days``.
 
     A left semi join: a bar is kept once however many incidents share its day,
     and its date text is kept as written.  ``days`` (``incident_day``) is a set
-    of calendar dates, bounded by the calendar, so it is broadcast and the bars
-    are filtered where they are scanned, with no shuffle.
+    of calendar dates with at most four spellings each, so it is broadcast and
+    the bars are dropped where they are scanned, before any of their text is parsed.
     """
-    return merged.join(
-        F.broadcast(days), to_day(merged["date"]) == days["incident_day"], "left_semi"
-    )
+    texts = spellings(days)
+    return bars.join(F.broadcast(texts), bars["date"] == texts["day_text"], "left_semi")
 
 
-def bars_off_days(merged: DataFrame, days: DataFrame) -> DataFrame:
-    """Merged bars with a valid date that is *not* in ``days`` (a broadcast anti join)."""
-    valid = merged.where(to_day(F.col("date")).isNotNull())
-    return valid.join(F.broadcast(days), to_day(valid["date"]) == days["incident_day"], "left_anti")
+def bars_off_days(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """Bars, raw or merged, with a valid date that is *not* in ``days`` (a broadcast anti join)."""
+    texts = spellings(days)
+    others = bars.join(F.broadcast(texts), bars["date"] == texts["day_text"], "left_anti")
+    return others.where(to_day(F.col("date")).isNotNull())
 
 
 def with_pct_change(bars: DataFrame, zero_open_dropped: bool = False) -> DataFrame:
@@ -136,12 +143,12 @@ def daily_change_by_day_class(price_bars: DataFrame, cleaned: DataFrame) -> Data
     averaged per (class, stripped date text).  The incident-day rows equal
     :func:`incident_day_returns`; the others are the baseline days.
     """
-    days = incident_days(cleaned)
-    merged = merge_price_bars(price_bars, "zero", drop_zero_open=True)
-    valid = merged.where(to_day(F.col("date")).isNotNull())
-    tagged = valid.join(F.broadcast(days), to_day(valid["date"]) == days["incident_day"], "left")
-    flagged = tagged.withColumn("on_incident_day", F.col("incident_day").isNotNull())
-    pct = with_pct_change(flagged, zero_open_dropped=True)
+    texts = spellings(incident_days(cleaned))
+    valid = price_bars.where(to_day(F.col("date")).isNotNull())
+    tagged = valid.join(F.broadcast(texts), valid["date"] == texts["day_text"], "left")
+    flagged = tagged.withColumn("on_incident_day", F.col("day_text").isNotNull())
+    merged = merge_price_bars(flagged, "zero", keep=("on_incident_day",), drop_zero_open=True)
+    pct = with_pct_change(merged, zero_open_dropped=True)
     return pct.groupBy("on_incident_day", strip(F.col("date")).alias("date")).agg(
         F.count(F.lit(1)).alias("num_bars"),
         quantize(exact_mean(F.col("pct_difference"), 4, rounded=True), 4).alias("avg_pct_difference"),
@@ -150,8 +157,12 @@ def daily_change_by_day_class(price_bars: DataFrame, cleaned: DataFrame) -> Data
 
 def pct_bars_on_incident_days(price_bars: DataFrame, cleaned: DataFrame, keep=()) -> DataFrame:
     """Bars on incident days with their percentage change."""
-    merged = merge_price_bars(price_bars, "zero", keep, drop_zero_open=True)
-    return with_pct_change(bars_on_days(merged, incident_days(cleaned)), zero_open_dropped=True)
+    return pct_bars(bars_on_days(price_bars, incident_days(cleaned)), keep)
+
+
+def pct_bars(price_bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw price-file lines merged, with their percentage change."""
+    return with_pct_change(merge_price_bars(price_bars, "zero", keep, drop_zero_open=True), zero_open_dropped=True)
 
 
 def incident_day_returns(price_bars: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -197,8 +208,10 @@ def session_windows(price_bars: DataFrame, horizons: tuple[int, ...] = (1, 5, 10
     close = to_double(F.col("close"))
     sessions = (
         price_bars.where((F.col("n_fields") >= 5) & session.isNotNull() & (close > 0))
-        .groupBy(symbol_of(F.col("file_name")).alias("stock"), session.alias("session"))
-        .agg(F.max_by(close, F.col("line_no")).alias("close"))
+        .select(symbol_of(F.col("file_name")).alias("stock"), session.alias("session"), close.alias("close"), "line_no")
+        .repartition("stock")  # serves both the repeats and the window
+        .groupBy("stock", "session")
+        .agg(F.max_by("close", "line_no").alias("close"))
     )
     w = Window.partitionBy("stock").orderBy("session")
     leads = sessions.select(

@@ -130,12 +130,12 @@ def duplicate_incidents(incidents: DataFrame) -> DataFrame:
 
     ``identical`` compares whole rows: all copies are equal exactly when the
     smallest and largest row of the id are equal (structs compare field by
-    field, ``NULL`` equal to ``NULL``), which one partial aggregation computes.
+    field, ``NULL`` equal to ``NULL``).  Ids are counted first, so only rows of
+    repeated ids are compared.
     """
+    repeated = incidents.groupBy("incident_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     row = F.struct(*[F.col(c) for c in incidents.columns])
-    return (
-        incidents.groupBy("incident_id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .where(F.col("copies") >= 2)
-        .select("incident_id", "copies", (F.col("_lo") == F.col("_hi")).alias("identical"))
+    rows = incidents.join(repeated.select("incident_id"), "incident_id", "left_semi")
+    return rows.groupBy("incident_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(row).eqNullSafe(F.max(row)).alias("identical")
     )

@@ -1,8 +1,7 @@
 """Correlations, least-squares lines and approximate summaries.
 
 All of them are single aggregations with Spark's built-in, mergeable
-aggregate functions (``corr``, ``regr_*``, ``percentile_approx``,
-``approx_count_distinct``), so they run as partial aggregates on every
+aggregate functions (``corr``, ``regr_*``, ``percentile_approx``), so they run as partial aggregates on every
 partition followed by a small merge; no group is gathered in one task.
 """
 
@@ -11,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripple.functions import strip
-
 
 def _varies(c: str) -> Column:
     return F.min(c) != F.max(c)
@@ -59,33 +56,11 @@ def approx_median(df: DataFrame, key: Column, value: str, count_name: str, accur
     )
 
 
-def approx_distinct(
-    df: DataFrame, key: str, value: str, count_name: str, exact_below: int = 400, rsd: float = 0.01
-) -> DataFrame:
-    """``key, count_name, distinct``: exact row count and distinct ``value`` count per key.
+def distinct_values(df: DataFrame, key: str, value: str, count_name: str) -> DataFrame:
+    """``key, count_name, distinct``: row count and number of distinct ``value`` per key, both exact.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates each
-    key's distinct count in one partial aggregation.  Keys whose estimate is
-    below ``exact_below`` are recounted exactly: their (key, value) pairs are
-    few by construction, so the exact pass is small, and small counts come out
-    exact instead of approximately.
+    Rows are first counted per (key, value), in each task before the shuffle,
+    so a key with most of the rows is spread over its values.
     """
-    sketch = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.approx_count_distinct(value, rsd).alias("_estimate"),
-    )
-    small = sketch.where(F.col("_estimate") < exact_below).select(key)
-    exact = (
-        df.join(small, key, "left_semi")
-        .select(key, value)
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, key, "left").select(
-        key, count_name, F.coalesce(F.col("_exact"), F.col("_estimate")).alias("distinct")
-    )
-
-
-def stripped(c: str) -> Column:
-    return strip(F.col(c)).alias(c)
+    per_value = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_value.groupBy(key).agg(F.sum("_rows").alias(count_name), F.count(value).alias("distinct"))

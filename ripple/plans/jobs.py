@@ -79,7 +79,7 @@ def approx_distinct_cities_by_state(spark: SparkSession, tables_dir: str) -> Dat
     t = Tables(spark, tables_dir)
     rows = inc.us_state_rows(t.incidents, min_fields=13).withColumn("city", strip(F.col("city")))
     rows = rows.where(F.col("city") != "").select("state", "city")
-    return stats.approx_distinct(rows, "state", "city", "incidents").withColumnRenamed("distinct", "cities")
+    return stats.distinct_values(rows, "state", "city", "incidents").withColumnRenamed("distinct", "cities")
 
 
 # --- markets ---------------------------------------------------------------
@@ -99,8 +99,7 @@ def merge_price_files_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bars_on_incident_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    merged = markets.merge_price_bars(t.price_bars, "zero")
-    return markets.bars_on_days(merged, inc.incident_days(_cleaned(t)))
+    return markets.merge_price_bars(markets.bars_on_days(t.price_bars, inc.incident_days(_cleaned(t))), "zero")
 
 
 def bars_with_pct_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,9 +144,7 @@ def daily_incident_market_summary(spark: SparkSession, tables_dir: str) -> DataF
 def baseline_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean same-day change on trading days without a cleaned incident."""
     t = Tables(spark, tables_dir)
-    merged = markets.merge_price_bars(t.price_bars, "zero", drop_zero_open=True)
-    off_days = markets.bars_off_days(merged, inc.incident_days(_cleaned(t)))
-    off = markets.with_pct_change(off_days, zero_open_dropped=True)
+    off = markets.pct_bars(markets.bars_off_days(t.price_bars, inc.incident_days(_cleaned(t))))
     return off.groupBy(strip(F.col("date")).alias("date")).agg(
         F.count(F.lit(1)).alias("num_bars"),
         quantize(exact_mean(F.col("pct_difference"), 4, rounded=True), 4).alias("avg_pct_difference"),
@@ -157,6 +154,7 @@ def baseline_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_vs_baseline_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two rows comparing mean daily change on incident days and on other days.
 
+    A class without days has a row too, with 0 days.
     Both day classes come from one scan of the price bars
     (:func:`ripple.operators.markets.daily_change_by_day_class`).
     """
@@ -164,11 +162,13 @@ def incident_vs_baseline_change(spark: SparkSession, tables_dir: str) -> DataFra
     daily = markets.daily_change_by_day_class(t.price_bars, _cleaned(t))
     v = F.col("avg_pct_difference")
     label = F.when(F.col("on_incident_day"), F.lit("incident")).otherwise(F.lit("other"))
-    return daily.groupBy(label.alias("day_class")).agg(
+    found = daily.groupBy(label.alias("day_class")).agg(
         F.count(F.lit(1)).alias("days"),
         exact_mean(v, 4, rounded=True).alias("mean_daily_change"),
         F.try_divide(F.count(F.when(v < 0, 1)), F.count(v)).alias("share_negative"),
     )
+    classes = spark.createDataFrame([("incident",), ("other",)], "day_class string")
+    return classes.join(found, "day_class", "left").fillna(0, ["days"])
 
 
 def symbol_incident_day_change(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,12 +14,14 @@ committed and carries ``_SUCCESS``, or readers do not see it, so a stage is
 never half old and half new.  A run reuses every completely written stage up
 to the first missing or incomplete one, rebuilds that one and every later
 stage, and reads each stage back **by column name**, so the next stage never
-depends on column order.  Writing a stage also cuts the lineage: a later stage
+depends on column order.  Stages are kept apart by the files they were made
+from: a run over changed tables starts anew.  Writing a stage also cuts the lineage: a later stage
 that fails is recomputed from the stored table, not from the raw files.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ripple.operators import incidents as inc
 from ripple.operators import markets
 from ripple.sources import snapshots
-from ripple.sources.tables import Tables
+from ripple.sources.tables import Tables, table_path
 
 STAGES = [
     "clean_us_incidents",
@@ -48,6 +50,18 @@ STAGE_COLUMNS = {
 }
 
 
+def input_folder(spark: SparkSession, tables_dir: str, stage_dir: str) -> str:
+    """Where the stages made from the tables in ``tables_dir``, as they are now, are kept.
+
+    The folder's name is a digest of the tables' files: their paths, sizes and times.
+    """
+    digest = hashlib.sha256()
+    for table in ("incidents", "price_bars"):
+        for file in snapshots.files_under(spark, table_path(tables_dir, table)):
+            digest.update(repr(file).encode())
+    return f"{stage_dir.rstrip('/')}/input={digest.hexdigest()[:32]}"
+
+
 def stage_folder(stage_dir: str, stage: str) -> str:
     return f"{stage_dir.rstrip('/')}/{stage}"
 
@@ -86,6 +100,7 @@ def run_market_report(
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}")
     t = Tables(spark, tables_dir)
+    stage_dir = input_folder(spark, tables_dir, stage_dir)
     reuse = set(complete_stages(spark, stage_dir))
 
     def read(stage: str) -> DataFrame:

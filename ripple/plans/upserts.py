@@ -8,9 +8,10 @@ mistake, does not change the result.
 * **Cleaned incidents**, keyed by ``incident_id`` and partitioned by the year
   in the id: new ids are inserted, known ids are replaced.
 * **State prices**, one row per state holding the exact-mean parts of its
-  accepted prices, partitioned by state: a batch adds its per-state parts to
-  the touched states only and re-rounds their mean; each state remembers the
-  last batch number it took in, so a batch applied twice is counted once.
+  accepted prices, in a fixed number of hash buckets: a batch adds its
+  per-state parts to the touched states only and re-rounds their mean; each
+  state remembers the batches it took in, so a batch is counted once whether
+  it comes twice or out of order.
 * **Daily change**, one row per (session date, price file) holding the
   exact-mean parts of that file's incident-day bars, partitioned by session
   year: a delivery first removes every earlier row of its files, then adds its
@@ -23,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -46,8 +48,7 @@ def _mean_parts(prefix: str, scale: int) -> list[StructField]:
     return [
         StructField(f"{prefix}_sum", DecimalType(38, scale)),
         StructField(f"{prefix}_n", LongType()),
-        StructField(f"{prefix}_unfit", LongType()),
-        StructField(f"{prefix}_fsum", DoubleType()),
+        StructField(f"{prefix}_rest", DoubleType()),
     ]
 
 
@@ -81,7 +82,7 @@ def cleaned_incident_rows(incidents: DataFrame, country: str = COUNTRY) -> DataF
 
 
 def merge_cleaned_incidents(
-    spark: SparkSession, incidents: DataFrame, store: str, country: str = COUNTRY, files_per_partition: int = 4
+    spark: SparkSession, incidents: DataFrame, store: str, country: str = COUNTRY
 ) -> None:
     """Upsert the accepted lines of raw ``incidents`` into the store at ``store``.
 
@@ -97,9 +98,7 @@ def merge_cleaned_incidents(
         return
     stored = read_partitions(spark, store, CLEANED_STORE_SCHEMA, "id_year", years)
     kept = stored.join(incoming.select("incident_id"), "incident_id", "left_anti")
-    overwrite_partitions(
-        kept.unionByName(incoming), store, "id_year", ["incident_id"], files_per_partition
-    )
+    overwrite_partitions(kept.unionByName(incoming), store, "id_year")
 
 
 def read_cleaned_incidents(spark: SparkSession, store: str) -> DataFrame:
@@ -109,12 +108,15 @@ def read_cleaned_incidents(spark: SparkSession, store: str) -> DataFrame:
 
 # --- state prices -----------------------------------------------------------
 
+STATE_BUCKETS = 32
+
 STATE_STORE_SCHEMA = StructType(
-    _mean_parts("price", 6)
+    [StructField("state", StringType())]
+    + _mean_parts("price", housing.PRICE_SCALE)
     + [
         StructField("avg_price", DoubleType()),
-        StructField("batch_no", LongType()),
-        StructField("state", StringType()),
+        StructField("batches", ArrayType(LongType())),
+        StructField("bucket", LongType()),
     ]
 )
 
@@ -123,25 +125,25 @@ def merge_state_prices(spark: SparkSession, listings: DataFrame, store: str, bat
     """Add one batch of raw listings to the per-state price store.
 
     The batch is reduced to one row of mean parts per state, then added to the
-    stored row of each touched state, whose rounded mean is recomputed; other
-    states' partitions are not rewritten.  A state whose stored ``batch_no`` is
-    already ``batch_no`` or later has taken this batch in, and is skipped.
+    stored row of each touched state, whose rounded mean is recomputed.  A
+    state that already has this batch keeps its values.  Only buckets with a
+    touched state are written.
     """
-    accepted = housing.accepted_listings(listings)
-    # One row per state: kept for the two passes below instead of re-reading the batch.
-    delta = accepted.groupBy("state").agg(*mean_state(F.col("price"), 6, "price")).persist()
-    states = touched_values(delta, "state")
-    if not states:
-        delta.unpersist()
-        return
-    stored = read_partitions(spark, store, STATE_STORE_SCHEMA, "state", states)
-    done = stored.where(F.col("batch_no") >= batch_no).select("state")
-    fresh = delta.join(done, "state", "left_anti").withColumn("batch_no", F.lit(batch_no).cast("long"))
-    both = stored.join(fresh.select("state"), "state", "left_semi").drop("avg_price").unionByName(fresh)
-    merged = both.groupBy("state").agg(*merged_mean_state("price"), F.max("batch_no").alias("batch_no"))
-    out = merged.withColumn("avg_price", quantize(mean_of_state("price"), 2))
-    overwrite_partitions(out, store, "state")
-    delta.unpersist()
+    batch = (
+        housing.accepted_listings(listings).groupBy("state")
+        .agg(*mean_state(F.col("price"), housing.PRICE_SCALE, "price"))
+        .withColumn("batches", F.array(F.lit(batch_no).cast("long")))
+        .withColumn("bucket", F.pmod(F.xxhash64("state"), F.lit(STATE_BUCKETS)))
+    )
+    stored = read_or_empty(spark, store, STATE_STORE_SCHEMA).drop("avg_price")
+    stored = stored.join(batch.select("bucket").distinct(), "bucket", "left_semi")
+    done = stored.where(F.array_contains("batches", batch_no)).select("state")
+    merged = (
+        stored.unionByName(batch.join(done, "state", "left_anti"))
+        .groupBy("state", "bucket")
+        .agg(*merged_mean_state("price"), F.array_sort(F.flatten(F.collect_list("batches"))).alias("batches"))
+    )
+    overwrite_partitions(merged.withColumn("avg_price", quantize(mean_of_state("price"), 2)), store, "bucket")
 
 
 def read_state_price_report(
@@ -164,39 +166,41 @@ DAILY_STORE_SCHEMA = StructType(
 
 def file_contributions(delivery: DataFrame, days: DataFrame) -> DataFrame:
     """Per (stripped date, file): mean parts of the file's incident-day percentage changes."""
-    merged = markets.merge_price_bars(delivery, "zero", keep=("file_name",), drop_zero_open=True)
-    pct = markets.with_pct_change(markets.bars_on_days(merged, days), zero_open_dropped=True)
+    pct = markets.pct_bars(markets.bars_on_days(delivery, days), keep=("file_name",))
     date = strip(F.col("date"))
     return pct.groupBy(date.alias("date"), "file_name").agg(*mean_state(F.col("pct_difference"), 4, "pct"))
 
 
-def merge_daily_change(
-    spark: SparkSession, delivery: DataFrame, incidents: DataFrame, store: str, files_per_partition: int = 4
-) -> None:
+def merge_daily_change(spark: SparkSession, delivery: DataFrame, incidents: DataFrame, store: str) -> None:
     """Merge one delivery of raw price-file lines into the per-date store.
 
     Every file named in the delivery loses its earlier rows, in every session
     year where it had any, and gains its new ones; rows of other files are not
     touched.  Applying the same delivery again yields the same partitions.
+
+    A year that loses rows keeps one row without bars, since a partition
+    that gets no row at all would not be replaced.
     """
     days = incident_days(clean_us_incidents(incidents))
     year = F.substring(F.col("date"), 1, 4).cast("int")
     incoming = file_contributions(delivery, days).withColumn("session_year", year)
     files = delivery.select("file_name").distinct()
     stored = read_or_empty(spark, store, DAILY_STORE_SCHEMA)
-    old_years = stored.join(files, "file_name", "left_semi").select("session_year")
-    years = touched_values(incoming.select("session_year").unionByName(old_years), "session_year")
+    replaced = stored.join(files, "file_name", "left_semi")
+    years = touched_values(incoming.select("session_year").unionByName(replaced.select("session_year")), "session_year")
     if not years:
         return
+    emptied = replaced.groupBy("session_year").agg(
+        F.min("date").alias("date"), F.min("file_name").alias("file_name"), F.lit(0).cast("long").alias("pct_n")
+    )
     touched = read_partitions(spark, store, DAILY_STORE_SCHEMA, "session_year", years)
     kept = touched.join(files, "file_name", "left_anti")
-    overwrite_partitions(
-        kept.unionByName(incoming), store, "session_year", ["file_name", "date"], files_per_partition
-    )
+    after = kept.unionByName(incoming).unionByName(emptied, allowMissingColumns=True)
+    overwrite_partitions(after, store, "session_year")
 
 
 def read_daily_change(spark: SparkSession, store: str) -> DataFrame:
     """``date, avg_pct_difference`` (4 places): per date, the parts of all its files added up."""
     stored = read_or_empty(spark, store, DAILY_STORE_SCHEMA)
-    per_date = stored.groupBy("date").agg(*merged_mean_state("pct"))
+    per_date = stored.where("pct_n > 0").groupBy("date").agg(*merged_mean_state("pct"))
     return per_date.select("date", quantize(mean_of_state("pct"), 4).alias("avg_pct_difference"))

@@ -27,8 +27,7 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def touched_values(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column in ``df``.
 
-    Used only for partition columns whose domain is small by construction (a
-    year, a state), so the list is bounded whatever the row count.
+    Used only for years, so the list is bounded whatever the row count.
     """
     return [r[0] for r in df.select(column).distinct().collect()]
 
@@ -41,24 +40,17 @@ def read_partitions(spark: SparkSession, path: str, schema, column: str, values:
     return table.where(F.col(column).isin(values))
 
 
-def overwrite_partitions(
-    df: DataFrame, path: str, column: str, spread: list[str] | None = None, files_per_partition: int = 1
-) -> None:
+def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     """Replace exactly the partitions of ``column`` present in ``df``.
 
-    Rows are first shuffled on the partition value, so each partition is
-    written by few tasks as few files instead of one small file per task and
-    partition.  ``spread`` (key columns) with ``files_per_partition > 1``
-    splits every partition over that many tasks by a hash of the keys, so a
-    partition holding a large share of the rows is still written in parallel.
+    A partition that ``df`` has no row for stays as it is.  Rows are first
+    shuffled on the partition value and adaptive execution then splits or joins
+    the shuffled partitions to its advisory size, so how many tasks and files a
+    partition gets follows from how large it is.
     """
-    if spread and files_per_partition > 1:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(files_per_partition))
-        df = df.repartition(F.col(column), salt)
-    else:
-        df = df.repartition(F.col(column))
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)

@@ -46,6 +46,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def files_under(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file at or under ``folder``, by path."""
+    fs, p = filesystem(spark, folder)
+    found, listed = [], fs.listFiles(p, True)
+    while listed.hasNext():
+        status = listed.next()
+        found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def _parse(name: str) -> tuple[int, str] | None:
     if not name.startswith("v="):
         return None
@@ -53,27 +63,24 @@ def _parse(name: str) -> tuple[int, str] | None:
     return (int(number), attempt) if number.isdigit() else None
 
 
-def complete_snapshots(spark: SparkSession, folder: str) -> list[tuple[int, str, str]]:
-    """``(number, attempt, path)`` of every committed snapshot, oldest first."""
-    out = []
-    for name in child_names(spark, folder):
-        parsed = _parse(name)
-        if parsed is None:
-            continue
+def _latest(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """Number and path of the newest committed snapshot, found from the newest down."""
+    names = child_names(spark, folder)
+    for (number, _), name in sorted(((p, n) for n in names if (p := _parse(n))), reverse=True):
         path = f"{folder.rstrip('/')}/{name}"
         if is_complete(spark, path):
-            out.append((parsed[0], parsed[1], path))
-    return sorted(out)
+            return number, path
+    return None
 
 
 def latest_path(spark: SparkSession, folder: str) -> str | None:
-    snaps = complete_snapshots(spark, folder)
-    return snaps[-1][2] if snaps else None
+    found = _latest(spark, folder)
+    return found[1] if found else None
 
 
 def latest_number(spark: SparkSession, folder: str) -> int | None:
-    snaps = complete_snapshots(spark, folder)
-    return snaps[-1][0] if snaps else None
+    found = _latest(spark, folder)
+    return found[0] if found else None
 
 
 def read_latest(spark: SparkSession, folder: str, schema=None) -> DataFrame | None:

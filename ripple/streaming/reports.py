@@ -149,7 +149,7 @@ def start_state_price_report(
     """
     counts = pin(incidents_by_state(incidents, country))
     listings = housing.accepted_listings(read_stream(spark, listing_folder, "listings", files_per_batch))
-    state = listings.groupBy("state").agg(*mean_state(F.col("price"), 6, "price"))
+    state = listings.groupBy("state").agg(*mean_state(F.col("price"), housing.PRICE_SCALE, "price"))
 
     def finish(batch: DataFrame) -> DataFrame:
         return finish_state_report(batch, counts)
@@ -218,7 +218,7 @@ def start_state_price_severity_report(
     )
     counted = incidents.select("state", F.lit(None).cast("double").alias("price"), "attacks", "killed", "wounded", "severity")
     state = priced.unionByName(counted).groupBy("state").agg(
-        *mean_state(F.col("price"), 6, "price"),
+        *mean_state(F.col("price"), housing.PRICE_SCALE, "price"),
         F.sum("attacks").alias("attacks"),
         F.sum("killed").alias("killed"),
         F.sum("wounded").alias("wounded"),

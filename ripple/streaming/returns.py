@@ -32,8 +32,7 @@ RETURNS_SCHEMA = StructType(
 
 def daily_change_state(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Per stripped date: the mergeable mean parts of the bars' percentage change."""
-    merged = markets.merge_price_bars(bars, "zero", drop_zero_open=True)
-    pct = markets.with_pct_change(markets.bars_on_days(merged, days), zero_open_dropped=True)
+    pct = markets.pct_bars(markets.bars_on_days(bars, days))
     return pct.groupBy(strip(F.col("date")).alias("date")).agg(*mean_state(F.col("pct_difference"), 4, "pct"))
 
 

@@ -19,7 +19,7 @@ from ripple.operators.housing import accepted_listings
 from ripple.plans import jobs
 from ripple.sources.tables import SCHEMAS, read_table, table_path
 
-from conftest import data_root
+from table_helpers import data_root
 
 WS = "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)"
 

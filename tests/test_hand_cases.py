@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ripple.operators import housing, incidents as inc, markets, reviews as rev
 from ripple.sources.csv import write_single_csv
 
-from conftest import raw_table, rows_of
+from table_helpers import raw_table, rows_of
 
 US = "United States"
 T0 = datetime(2020, 1, 10)

@@ -15,7 +15,7 @@ from ripple.sources import snapshots
 from ripple.sources.tables import read_table
 from ripple.streaming import reports, returns
 
-from conftest import assert_same_rows, raw_table, rows_of
+from table_helpers import assert_same_rows, raw_table, rows_of
 
 US = "United States"
 
@@ -151,7 +151,9 @@ def test_state_merge_touches_only_its_states_and_counts_a_batch_once(spark, scra
     store = f"{scratch}/store"
     upserts.merge_state_prices(spark, raw_table(spark, "listings", [dict(state="Ohio", price="10.0"),
                                                                     dict(state="Utah", price="1.0")]), store, 0)
-    utah = [n for n in os.listdir(store) if n.startswith("state=Utah")][0]
+    buckets = dict(rows_of(spark.read.parquet(store), "state", "bucket"))
+    assert buckets["Utah"] != buckets["Ohio"]
+    utah = f"bucket={buckets['Utah']}"
     before = sorted(os.listdir(os.path.join(store, utah)))
     batch = raw_table(spark, "listings", [dict(state="Ohio", price="20.0"), dict(state="Ohio", price="20.0")])
     upserts.merge_state_prices(spark, batch, store, 1)
@@ -162,20 +164,50 @@ def test_state_merge_touches_only_its_states_and_counts_a_batch_once(spark, scra
     assert got == [("Ohio", round(50 / 3, 2), 1), ("Utah", 1.0, 0)]
 
 
+def test_state_batches_count_once_in_any_order(spark, scratch):
+    store = f"{scratch}/store"
+    for number, price in [(0, "10"), (2, "20"), (1, "90"), (2, "20")]:
+        upserts.merge_state_prices(spark, raw_table(spark, "listings", [dict(state="Ohio", price=price)]), store, number)
+    assert rows_of(upserts.read_state_price_report(spark, store, raw_table(spark, "incidents", []))) == [("Ohio", 40.0, 0)]
+
+
+def test_a_redelivered_file_can_lose_its_only_year(spark, scratch):
+    store = f"{scratch}/store"
+    incidents = raw_table(spark, "incidents", [_incident(1, "2014", "3", "4"), _incident(2, "2015", "3", "4")])
+    both = [_bar("a.us.txt", 2, "2014-03-04", "10", "11"), _bar("a.us.txt", 3, "2015-03-04", "10", "12")]
+    upserts.merge_daily_change(spark, raw_table(spark, "price_bars", both), incidents, store)
+    for _ in range(2):
+        upserts.merge_daily_change(spark, raw_table(spark, "price_bars", both[1:]), incidents, store)
+        assert rows_of(upserts.read_daily_change(spark, store)) == [("2015-03-04", 20.0)]
+    upserts.merge_daily_change(spark, raw_table(spark, "price_bars", both), incidents, store)
+    assert rows_of(upserts.read_daily_change(spark, store)) == [("2014-03-04", 10.0), ("2015-03-04", 20.0)]
+
+
+def test_stages_of_other_tables_are_not_reused(spark, scratch):
+    tables, stage_dir = f"{scratch}/tables", f"{scratch}/stages"
+    raw_table(spark, "incidents", [_incident(1, "2015", "3", "4")]).write.parquet(f"{tables}/incidents.parquet")
+    for close, change in (("11", 10.0), ("12", 20.0)):
+        bars = raw_table(spark, "price_bars", [_bar("a.us.txt", 2, "2015-03-04", "10", close)])
+        bars.write.mode("overwrite").parquet(f"{tables}/price_bars.parquet")
+        report = staged.run_market_report(spark, tables, stage_dir)
+        assert rows_of(report, "avg_pct_difference") == [(change,)]
+
+
 def test_staged_report_resumes_from_the_first_incomplete_stage(spark, sf0001, scratch):
-    stage_dir = f"{scratch}/stages"
-    assert staged.run_market_report(spark, sf0001, stage_dir, stop_after="merge_price_files") is None
+    run_dir = f"{scratch}/stages"
+    stage_dir = staged.input_folder(spark, sf0001, run_dir)
+    assert staged.run_market_report(spark, sf0001, run_dir, stop_after="merge_price_files") is None
     assert staged.complete_stages(spark, stage_dir) == ["clean_us_incidents", "merge_price_files"]
     # A third stage that stopped while being written: files but no commit marker.
     partial = snapshots.write_snapshot(spark.range(3).selectExpr("'junk' AS date"),
                                        staged.stage_folder(stage_dir, "bars_on_incident_days"), 0)
     os.remove(os.path.join(partial, snapshots.SUCCESS))
     assert staged.complete_stages(spark, stage_dir) == ["clean_us_incidents", "merge_price_files"]
-    report = staged.run_market_report(spark, sf0001, stage_dir)
+    report = staged.run_market_report(spark, sf0001, run_dir)
     assert staged.complete_stages(spark, stage_dir) == staged.STAGES
     expected = _collect(jobs.incident_market_report(spark, sf0001))
     assert _collect(report) == expected
-    again = staged.run_market_report(spark, sf0001, stage_dir)
+    again = staged.run_market_report(spark, sf0001, run_dir)
     assert _collect(again) == expected
 
 

@@ -20,7 +20,7 @@ from ripple.operators import markets
 from ripple.plans import jobs
 from ripple.sources.tables import read_table
 
-from conftest import assert_same_rows
+from table_helpers import assert_same_rows
 
 JOBS = sorted(
     name
@@ -97,11 +97,17 @@ def test_month_counts_add_up_to_the_accepted_incidents(spark, sf001):
     assert totals["report_rows"] == report_rows
 
 
-def test_single_file_tables_are_spread_after_the_pushed_down_scan(spark, sf001):
-    incidents = read_table(spark, sf001, "incidents")
-    assert incidents.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    text = plan_text(spark, inc.clean_us_incidents(incidents))
-    assert "RoundRobinPartitioning" in text
+def test_tables_are_read_without_a_shuffle(spark, sf001):
+    text = plan_text(spark, inc.clean_us_incidents(read_table(spark, sf001, "incidents")))
+    assert "Exchange" not in text
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(n_fields,102\)", text)
-    kept = read_table(spark, sf001, "incidents", spread=False)
-    assert "RoundRobinPartitioning" not in plan_text(spark, kept)
+
+
+def test_bars_meet_the_incident_days_before_their_prices_are_parsed(spark, sf001):
+    bars = markets.pct_bars_on_incident_days(
+        read_table(spark, sf001, "price_bars"), inc.clean_us_incidents(read_table(spark, sf001, "incidents"))
+    )
+    tree = plan_text(spark, bars).split("\n\n")[0]
+    join = next(line for line in tree.splitlines() if "BroadcastHashJoin LeftSemi" in line)
+    above = tree[: tree.index(join)]
+    assert "Project" in above and "Exchange" not in above

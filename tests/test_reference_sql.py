@@ -9,7 +9,7 @@ from ripple.plans import jobs
 from ripple.plans.sql import reference_sql
 from ripple.sources.tables import SCHEMAS, table_path
 
-from conftest import assert_same_rows
+from table_helpers import assert_same_rows
 
 SQL = reference_sql()
 
