@@ -8,17 +8,23 @@ adaptive execution from their measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripple.functions import exact_mean, quantize, strip, to_day, to_double
-from ripple.operators.incidents import COUNTRY, casualties_by_state, incidents_by_state, incidents_by_state_year
+from ripple.functions import exact_mean, mean_of_state, mean_state, quantize, strip, to_day, to_double
+from ripple.operators.incidents import (
+    COUNTRY,
+    casualties_by_state,
+    clean_us_incidents,
+    incidents_by_state,
+    incidents_by_state_year,
+)
 
 # Decimals of a price that its exact sums keep.
 PRICE_SCALE = 12
 
 
-def accepted_listings(listings: DataFrame, min_fields: int = 9) -> DataFrame:
+def accepted_listings(listings: DataFrame, min_fields: int = 9, keep: tuple[str, ...] = ()) -> DataFrame:
     """Listings with a non-empty stripped ``state`` and a finite ``price``.
 
     ``state`` and ``status`` come out stripped and ``price`` as a double.  No
@@ -27,7 +33,7 @@ def accepted_listings(listings: DataFrame, min_fields: int = 9) -> DataFrame:
     state = strip(F.col("state"))
     price = to_double(F.col("price"))
     return listings.where((F.col("n_fields") >= min_fields) & (state != "") & price.isNotNull()).select(
-        state.alias("state"), strip(F.col("status")).alias("status"), price.alias("price")
+        state.alias("state"), strip(F.col("status")).alias("status"), price.alias("price"), *keep
     )
 
 
@@ -108,6 +114,41 @@ def approx_median_price_by_state(listings: DataFrame, accuracy: int = 10000) ->
     )
 
 
+def prices_around_incidents(listings: DataFrame, incidents: DataFrame, days: int = 365) -> DataFrame:
+    """A state's sale prices in the ``days`` after each incident day beside those before it.
+
+    Sales and incidents are first reduced to one row per state and calendar
+    day.  A window over a state's days then adds up the sales on either side,
+    so no sale meets an incident in a join and no window outgrows the calendar.
+    """
+    sold = to_day(strip(F.col("prev_sold_date")))
+    sales = (
+        accepted_listings(listings, keep=("prev_sold_date",))
+        .where((F.col("status") == "sold") & sold.isNotNull())
+        .groupBy("state", sold.alias("day")).agg(*mean_state(F.col("price"), PRICE_SCALE, "price"))
+    )
+    state, date = strip(F.col("state")), to_day(F.col("date"))
+    struck = (
+        clean_us_incidents(incidents, extra=("state",))
+        .where((state != "") & date.isNotNull())
+        .groupBy(state.alias("state"), date.alias("day")).agg(F.count(F.lit(1)).alias("incidents"))
+    )
+    both = struck.join(sales, ["state", "day"], "full").withColumn("number", F.unix_date("day"))
+    order = Window.partitionBy("state").orderBy("number")
+    around = {"before": order.rangeBetween(-days, -1), "after": order.rangeBetween(1, days)}
+    sums = [
+        F.sum(f"price_{p}").over(window).alias(f"{side}_{p}") for side, window in around.items() for p in ("sum", "n", "rest")
+    ]
+    summed = both.select("state", "day", "incidents", *sums).where("incidents is not null")
+    means = summed.select(
+        "state", F.col("day").alias("incident_day"), "incidents",
+        F.coalesce("before_n", F.lit(0)).alias("sales_before"), mean_of_state("before").alias("mean_before"),
+        F.coalesce("after_n", F.lit(0)).alias("sales_after"), mean_of_state("after").alias("mean_after"),
+    )
+    change = F.try_divide(F.col("mean_after") - F.col("mean_before"), F.col("mean_before")) * 100
+    return means.withColumn("pct_change", change)
+
+
 def state_year_price_trend(listings: DataFrame, incidents: DataFrame, country: str = COUNTRY) -> DataFrame:
     """``state, year, listings, avg_price, incidents`` per state and sale year.
 

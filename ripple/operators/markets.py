@@ -17,7 +17,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripple.functions import exact_mean, quantize, strip, symbol_of, to_day, to_double
+from ripple.functions import (
+    blank_to_null,
+    exact_mean,
+    mean_of_state,
+    mean_state,
+    merged_mean_state,
+    quantize,
+    strip,
+    symbol_of,
+    to_day,
+    to_double,
+)
 from ripple.operators.incidents import CLEAN_COLUMNS, incident_days
 
 MERGED_COLUMNS = ["date", "stock", "open", "close", "difference"]
@@ -191,6 +202,46 @@ def last_value_per_date(lookup: DataFrame, value: str, order: list[str]) -> Data
     )
 
 
+def attach_lookup(cleaned: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each cleaned incident with the stripped ``value`` of the last lookup line for its date text.
+
+    ``lookup`` (``date, value, place``) is a user's file of any size, so the
+    join is left to adaptive execution.  Dates without a line have ``NULL``.
+    """
+    last = last_value_per_date(lookup, "value", ["place"])
+    last = last.select(F.col("date").alias("_day"), strip(F.col("value")).alias("value"))
+    return cleaned.join(last, cleaned["date"] == last["_day"], "left").select(*CLEAN_COLUMNS, "value")
+
+
+def change_by_sector(price_bars: DataFrame, cleaned: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per industry sector: mean daily change on incident days beside that on other trading days.
+
+    Each day weighs the same.  Bars of symbols that the directory lacks, or
+    gives no sector, are ``Unclassified``.  The bars are first reduced to one
+    row per symbol, date text and kind of day, which is what meets the directory.
+    """
+    texts = spellings(incident_days(cleaned))
+    tagged = price_bars.where(to_day(F.col("date")).isNotNull()).join(
+        F.broadcast(texts), F.col("date") == F.col("day_text"), "left"
+    )
+    bars = pct_bars(tagged.withColumn("on_day", F.col("day_text").isNotNull()), keep=("on_day",))
+    per_symbol = bars.groupBy("stock", "on_day", strip(F.col("date")).alias("date")).agg(
+        *mean_state(F.col("pct_difference"), 4, "pct")
+    )
+    sector = blank_to_null(F.col("sector"))
+    named = symbols.select(F.col("symbol").alias("stock"), sector.alias("sector"))
+    placed = per_symbol.join(named, "stock", "left").withColumn("sector", F.coalesce("sector", F.lit("Unclassified")))
+    stocks = placed.groupBy("sector").agg(F.count_distinct("stock").alias("symbols"))
+    daily = placed.groupBy("sector", "on_day", "date").agg(*merged_mean_state("pct"))
+    daily = daily.select("sector", "on_day", mean_of_state("pct").alias("change"))
+    on, off = [F.when(c, F.col("change")) for c in (F.col("on_day"), ~F.col("on_day"))]
+    means = daily.groupBy("sector").agg(
+        F.count(on).alias("incident_days"), exact_mean(on, 12).alias("incident_change"),
+        F.count(off).alias("other_days"), exact_mean(off, 12).alias("other_change"),
+    )
+    return stocks.join(means, "sector").withColumn("difference", F.col("incident_change") - F.col("other_change"))
+
+
 def session_windows(price_bars: DataFrame, horizons: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
     """Every trading session of every symbol with its move over the next ``h`` sessions.
 

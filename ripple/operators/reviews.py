@@ -34,8 +34,9 @@ def accepted_reviews(
     first: int | None = 2010,
     last: int | None = 2017,
     min_fields: int | None = 6,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``year, month, rating`` (plus the raw columns) of reviews the month report uses.
+    """``year, month, rating, branch`` (plus the raw columns in ``keep``) of reviews the month report uses.
 
     Rating, visit year and visit month must all be integer text; the year must
     lie in ``first..last``; month and rating are not range-checked.
@@ -54,6 +55,7 @@ def accepted_reviews(
         F.col("visit_month").alias("month"),
         F.col("rating_value").alias("rating"),
         "branch",
+        *keep,
     )
 
 
@@ -167,6 +169,54 @@ def site_rating_report(
     )
 
 
+def region_rating_report(
+    incidents: DataFrame, reviews: DataFrame, parks: DataFrame, first=2010, last=2017
+) -> DataFrame:
+    """``site, state, year, month, terror_attacks, avg_reviews``, counting incidents in the park's own state only."""
+    sites = parks.select(F.col("branch").alias("site"), F.col("country").alias("_country"), F.col("state").alias("_state"))
+    per_state = (
+        month_rows(incidents, first, last, 102)
+        .groupBy(strip(F.col("country")).alias("_country"), strip(F.col("state")).alias("_state"), "year", "month")
+        .agg(F.count(F.lit(1)).alias("terror_attacks"))
+        .where("_state != ''")
+    )
+    attacks = per_state.join(sites, ["_country", "_state"]).select("site", "year", "month", "terror_attacks")
+    both = attacks.join(site_ratings(reviews, parks, first, last), ["site", "year", "month"], "full")
+    return both.join(sites, "site").select(
+        "site", F.col("_state").alias("state"), "year", "month",
+        F.coalesce("terror_attacks", F.lit(0)).alias("terror_attacks"),
+        F.coalesce("avg_reviews", F.lit(0.0)).alias("avg_reviews"),
+    )
+
+
+def words_in_attack_months(
+    incidents: DataFrame, reviews: DataFrame, parks: DataFrame, first=2010, last=2017
+) -> DataFrame:
+    """Per park and word: the share of reviews with the word in months with many incidents and in the others.
+
+    A month of a park has many incidents if it has more than the park's mean
+    month in :func:`site_rating_report`.  Copies of a review count once.  Each
+    text is reduced to its distinct words in its own row; words are then counted
+    in each task before they are shuffled.
+    """
+    months = site_rating_report(incidents, reviews, parks, first, last)
+    usual = months.groupBy("site").agg(F.avg("terror_attacks").alias("_usual"))
+    high = months.join(usual, "site").select("site", "year", "month", (F.col("terror_attacks") > F.col("_usual")).alias("high"))
+    rows = accepted_reviews(reviews, first, last, keep=("review_id", "review_text"))
+    once = rows.groupBy("review_id").agg(F.max(F.struct(strip(F.col("branch")).alias("site"), "year", "month", "review_text")).alias("r"))
+    counted = once.select("r.*").join(high, ["site", "year", "month"])
+    both = [F.count(F.when(c, 1)) for c in (F.col("high"), ~F.col("high"))]
+    totals = counted.groupBy("site").agg(both[0].alias("_high"), both[1].alias("_low"))
+    letters = F.split(F.lower(F.coalesce("review_text", F.lit(""))), r"[^\p{L}]+")
+    words = counted.select("site", "high", F.explode(F.array_distinct(letters)).alias("word")).where("word != ''")
+    found = words.groupBy("site", "word").agg(both[0].alias("high_reviews"), both[1].alias("low_reviews"))
+    shares = found.join(totals, "site").select(
+        "site", "word", "high_reviews", "low_reviews",
+        F.try_divide("high_reviews", "_high").alias("high_share"), F.try_divide("low_reviews", "_low").alias("low_share"),
+    )
+    return shares.withColumn("difference", F.col("high_share") - F.col("low_share"))
+
+
 def reviewed_site_months(incidents: DataFrame, reviews: DataFrame, parks: DataFrame, first=2010, last=2017):
     """``site, year, month, terror_attacks, avg_reviews`` for the reviewed park-months only."""
     attacks = site_attacks(incidents, parks, first, last)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.functions import exact_mean, quantize, strip, symbol_of, to_day
-from ripple.operators import housing, incidents as inc, markets, quality, reviews as rev, stats
+from ripple.operators import housing, incidents as inc, markets, places, quality, reviews as rev, stats
 from ripple.sources import landing
 from ripple.sources.tables import Tables
 
@@ -324,9 +324,47 @@ def cumulative_return_after_incident(spark: SparkSession, tables_dir: str) -> Da
     return markets.cumulative_returns_after(t.price_bars, inc.incident_days(_cleaned(t)))
 
 
+def incident_day_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the mean move on incident days differs from other trading days by more than chance.
+
+    One row per attack type, over the days with an incident of that type, and
+    one named ``All``; each compared by Welch's t test.
+    """
+    t = Tables(spark, tables_dir)
+    cleaned = _cleaned(t)
+    daily = markets.daily_change_by_day_class(t.price_bars, cleaned)
+    v = F.col("avg_pct_difference")
+    summary = lambda n: [F.count(v).alias(f"n{n}"), exact_mean(v, 4, rounded=True).alias(f"m{n}"), F.var_samp(v).alias(f"v{n}")]
+    day = to_day(F.col("date")).alias("day")
+    days = daily.where("on_incident_day").select(day, v)
+    types = cleaned.where("attack_type != ''").select("attack_type", day).where("day is not null").distinct()
+    by_type = days.join(types, "day").groupBy("attack_type").agg(*summary(1))
+    groups = by_type.unionByName(days.groupBy(F.lit("All").alias("attack_type")).agg(*summary(1)))
+    other = daily.where("not on_incident_day").groupBy(F.lit(0).alias("_one")).agg(*summary(2))
+    both = groups.withColumn("_one", F.lit(0)).join(other, "_one", "left").fillna(0, ["n2"])
+    return stats.welch_test(both).select(
+        "attack_type", F.col("n1").alias("days"), F.col("m1").alias("mean_change"), F.col("n2").alias("other_days"),
+        F.col("m2").alias("other_mean"), "t_value", "degrees", "p_value",
+    )
+
+
+def sector_incident_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return markets.change_by_sector(t.price_bars, _cleaned(t), t.symbols)
+
+
+def earlier_incidents_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.earlier_incidents_nearby(Tables(spark, tables_dir).incidents)
+
+
 # --- housing ---------------------------------------------------------------
 
 
+def house_prices_around_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return housing.prices_around_incidents(t.listings, t.incidents)
+
+
 def state_price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return housing.state_price_report(t.listings, t.incidents)
@@ -386,6 +424,16 @@ def site_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rev.site_rating_report(t.incidents, t.reviews, t.parks)
 
 
+def incident_region_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rev.region_rating_report(t.incidents, t.reviews, t.parks)
+
+
+def review_words_in_attack_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rev.words_in_attack_months(t.incidents, t.reviews, t.parks)
+
+
 def monthly_casualty_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rev.monthly_casualty_rating_report(t.incidents, t.reviews)

@@ -16,14 +16,17 @@ READERS = {
 
 
 def import_exports(
-    spark: SparkSession, exports: dict[str, str], tables_dir: str, line_breaks: bool = True
+    spark: SparkSession, exports: dict[str, str], tables_dir: str, line_breaks: bool = True, encoding: str | None = None
 ) -> None:
     """Store each export, given by table name and path, in ``tables_dir``; an existing table is an error.
 
     The path of ``price_bars`` is the folder of price files.  With
     ``line_breaks=False``, for exports without line breaks inside quoted
-    fields, a single large file is read by many tasks.
+    fields, a single large file is read by many tasks.  ``encoding`` replaces
+    each export's usual one.
     """
     for name, path in exports.items():
         how = {} if name == "price_bars" else {"multi_line": line_breaks}
+        if encoding and how:
+            how["encoding"] = encoding
         READERS[name](spark, path, **how).write.parquet(table_path(tables_dir, name))

@@ -49,6 +49,8 @@ REVIEW_SCHEMA = StructType(
 
 PARK_SCHEMA = StructType(_text("branch", "park_name", "country", "state", "city", "opened"))
 
+SYMBOL_SCHEMA = StructType(_text("symbol", "company", "sector", "exchange"))
+
 # Zero-based positions of the used fields in each raw CSV export.
 INCIDENT_POSITIONS = {
     "incident_id": 0, "year": 1, "month": 2, "day": 3, "country": 8, "region": 10,

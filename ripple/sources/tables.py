@@ -17,6 +17,7 @@ from ripple.sources.schemas import (
     PARK_SCHEMA,
     PRICE_BAR_SCHEMA,
     REVIEW_SCHEMA,
+    SYMBOL_SCHEMA,
 )
 
 SCHEMAS = {
@@ -25,6 +26,7 @@ SCHEMAS = {
     "listings": LISTING_SCHEMA,
     "reviews": REVIEW_SCHEMA,
     "parks": PARK_SCHEMA,
+    "symbols": SYMBOL_SCHEMA,
 }
 
 
