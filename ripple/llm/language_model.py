@@ -19,6 +19,7 @@ share.  Counts of the other words are joined by key, and none of those keys is l
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -114,7 +115,9 @@ def train(follows: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarra
     """Feature weights and the classes' prior scores, from ``key`` (the context), ``class`` and ``n``.
 
     Each step adds the gradient, observed less expected counts, scaled by the
-    expected counts of its feature and class.
+    expected counts of its feature and class.  Weights go to the tasks, and
+    gradients come back, in single precision; most weights are zero, so they
+    are compressed on their way.
     """
     classes = settings.classes
     prior = np.full(classes, 0.5)
@@ -127,6 +130,7 @@ def train(follows: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarra
     )
 
     def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.frombuffer(zlib.decompress(sent.value), np.float32).reshape(-1, classes)
         for batch in batches:
             context = batch.column(0).to_numpy()
             observed = np.zeros((len(context), classes))
@@ -139,15 +143,17 @@ def train(follows: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarra
                 np.add.at(sums[0], rows, observed - expected)
                 np.add.at(sums[1], rows, expected)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(touched), *(pa.array([r.tobytes() for r in part], pa.binary()) for part in sums)],
+                [pa.array(touched), *(pa.array([r.tobytes() for r in part], pa.binary()) for part in sums.astype(np.float32))],
                 names=["row", "slope", "expected"],
             )
 
     for _ in range(settings.steps):
         slope, scale = np.zeros_like(weights), np.full_like(weights, settings.damping)
+        sent = follows.sparkSession.sparkContext.broadcast(zlib.compress(weights.astype(np.float32).tobytes(), 1))
         for row, more, expected in together.mapInArrow(gradient, "row long, slope binary, expected binary").collect():
-            slope[row] += np.frombuffer(more)
-            scale[row] += np.frombuffer(expected)
+            slope[row] += np.frombuffer(more, np.float32)
+            scale[row] += np.frombuffer(expected, np.float32)
+        sent.destroy()
         weights = weights + np.clip(slope / scale, -2, 2) / 2
     return weights, prior
 
