@@ -27,8 +27,8 @@ from ripple.llm.corpus import staged, text_bytes
 
 KEYS_PER_SHARD = 4096
 #: A shard with more than this share of all documents is read by several tasks;
-#: so there are fewer such shards than its inverse.
-HOT_SHARE = 1 / 500
+#: so there are fewer such shards than its inverse, and a task reads 20 MB for 50 billion documents.
+HOT_SHARE = 1e-5
 #: Bits for each key that is left, at each level of the hash.
 SPREAD = 2
 
