@@ -108,7 +108,8 @@ def boilerplate_lines(statistics: DataFrame, limits: Limits = Limits()) -> DataF
     seen = statistics.select("host", "text_key", F.explode("lines.key").alias("key")).distinct()
     common = seen.groupBy("host", "key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > limits.documents)
     hosts = statistics.select("host", "text_key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_texts"))
-    return join_dealt(common, hosts, ["host"], "key").where(F.col("texts") > limits.share * F.col("host_texts")).drop("host_texts")
+    shared = join_dealt(common, hosts, ["host"], "key").where(F.col("texts") > limits.share * F.col("host_texts"))
+    return shared.drop("host_texts")
 
 
 def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:

@@ -126,8 +126,7 @@ def smallest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         old = labels.select(F.col("node").alias("a"), F.col("label").alias("own"))
         offered = both.join(labels.select(F.col("node").alias("b"), "label"), "b").join(old, "a")
         least = (
-            offered.select(F.explode(F.array(F.struct(F.col("a").alias("node"), "label"), F.struct(F.col("own").alias("node"), "label"))).alias("x"))
-            .select("x.*")
+            offered.select(F.explode(F.array("a", "own")).alias("node"), "label")
             .union(labels)
             .groupBy("node")
             .agg(F.min("label").alias("label"))
