@@ -203,7 +203,8 @@ def words_in_attack_months(
     usual = months.groupBy("site").agg(F.avg("terror_attacks").alias("_usual"))
     high = months.join(usual, "site").select("site", "year", "month", (F.col("terror_attacks") > F.col("_usual")).alias("high"))
     rows = accepted_reviews(reviews, first, last, keep=("review_id", "review_text"))
-    once = rows.groupBy("review_id").agg(F.max(F.struct(strip(F.col("branch")).alias("site"), "year", "month", "review_text")).alias("r"))
+    review = F.struct(strip(F.col("branch")).alias("site"), "year", "month", "review_text")
+    once = rows.groupBy("review_id").agg(F.max(review).alias("r"))
     counted = once.select("r.*").join(high, ["site", "year", "month"])
     both = [F.count(F.when(c, 1)) for c in (F.col("high"), ~F.col("high"))]
     totals = counted.groupBy("site").agg(both[0].alias("_high"), both[1].alias("_low"))

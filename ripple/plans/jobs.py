@@ -9,7 +9,7 @@ over the whole tables; nothing is collected.  Jobs whose output is ordered
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripple.functions import exact_mean, quantize, strip, symbol_of, to_day
@@ -340,8 +340,10 @@ def incident_day_significance(spark: SparkSession, tables_dir: str) -> DataFrame
     types = cleaned.where("attack_type != ''").select("attack_type", day).where("day is not null").distinct()
     by_type = days.join(types, "day").groupBy("attack_type").agg(*summary(1))
     groups = by_type.unionByName(days.groupBy(F.lit("All").alias("attack_type")).agg(*summary(1)))
-    other = daily.where("not on_incident_day").groupBy(F.lit(0).alias("_one")).agg(*summary(2))
-    both = groups.withColumn("_one", F.lit(0)).join(other, "_one", "left").fillna(0, ["n2"])
+    other = daily.where("not on_incident_day").agg(*summary(2))
+    table = Window.partitionBy(F.lit(0))  # a row per attack type
+    beside = {name: F.max(name).over(table) for name in ("n2", "m2", "v2")}
+    both = groups.unionByName(other, allowMissingColumns=True).withColumns(beside).where("attack_type is not null")
     return stats.welch_test(both).select(
         "attack_type", F.col("n1").alias("days"), F.col("m1").alias("mean_change"), F.col("n2").alias("other_days"),
         F.col("m2").alias("other_mean"), "t_value", "degrees", "p_value",

@@ -168,3 +168,12 @@ def test_unrounded_means_keep_every_digit(spark, tmp_path):
     raw_table(spark, "listings", rows).write.parquet(f"{tmp_path}/listings.parquet")
     found = {r.state: r.avg_price for r in jobs.state_price_stats(spark, str(tmp_path)).collect()}
     assert found == {"Ohio": pytest.approx(0.111728394505, rel=1e-12), "Utah": pytest.approx((3e14 + 0.1) / 3, rel=1e-15)}
+
+
+def test_significance_of_incident_days(spark, tables):
+    found = rows_of(jobs.incident_day_significance(spark, tables))
+    # One other day only, so no test is possible.
+    assert_same_rows(found, [
+        ("All", 3, (50 - 10 - 23.3333) / 3, 1, 30.0, None, None, None), ("Arson", 1, -10.0, 1, 30.0, None, None, None),
+        ("Bombing", 2, (50 - 23.3333) / 2, 1, 30.0, None, None, None),
+    ])
