@@ -21,13 +21,15 @@ def correlation(df: DataFrame, x: str, y: str, count_name: str, by: tuple[str, .
     """``*by, count_name, correlation``: row count and Pearson correlation of ``x`` and ``y``.
 
     One row, or one per ``by`` group.  ``NULL`` when there are fewer than two
-    rows or either column is constant.
+    rows or either column is constant (for which the built-in ``corr`` fails
+    the job in ANSI mode).
     """
     defined = (F.count(F.lit(1)) >= 2) & _varies(x) & _varies(y)
+    spread = [F.stddev_pop(F.when(F.col(other).isNotNull(), F.col(own))) for own, other in ((x, y), (y, x))]
     grouped = df.groupBy(*by) if by else df
     return grouped.agg(
         F.count(F.lit(1)).alias(count_name),
-        F.when(defined, F.corr(x, y)).alias("correlation"),
+        F.when(defined, F.try_divide(F.covar_pop(x, y), spread[0] * spread[1])).alias("correlation"),
     )
 
 

@@ -170,3 +170,15 @@ def test_p_values_of_students_distribution(spark):
     groups = spark.createDataFrame([(1, 1.0, None, 5, 1.0, 1.0), (4, 1.0, 0.0, 5, 2.0, 0.0), (4, 3.0, 1.0, 4, 3.0, 1.0)],
                                    "n1 long, m1 double, v1 double, n2 long, m2 double, v2 double")
     assert [r[-3:] for r in map(tuple, stats.welch_test(groups).collect())] == [(None,) * 3, (None,) * 3, (0.0, 6.0, 1.0)]
+
+
+def test_correlations_and_lines(spark):
+    rows = [("up", 1.0, 3.0), ("up", 2.0, 5.0), ("up", 4.0, 9.0), ("mixed", 0.0, 0.0), ("mixed", 1.0, 2.0), ("mixed", 2.0, 1.0),
+            ("flat", 1.0, 1.0), ("flat", 2.0, 1.0), ("steep", 1.0, 1.0), ("steep", 1.0, 2.0), ("one", 1.0, 1.0)]
+    table = spark.createDataFrame(rows, "k string, x double, y double")
+    assert_same_rows(rows_of(stats.correlation(table, "x", "y", "n", by=("k",))), [
+        ("flat", 2, None), ("mixed", 3, 0.5), ("one", 1, None), ("steep", 2, None), ("up", 3, 1.0),
+    ])
+    lines = {r.k: (r.intercept, r.slope, r.r2) for r in stats.least_squares(table, "y", "x", "n", by=("k",)).collect()}
+    assert lines["up"] == pytest.approx((1.0, 2.0, 1.0)) and lines["mixed"] == pytest.approx((0.5, 0.5, 0.25))
+    assert lines["flat"][:2] == pytest.approx((1.0, 0.0)) and lines["steep"] == lines["one"] == (None, None, None)

@@ -60,7 +60,7 @@ REVIEWS = [
     dict(review_id=8, rating="3", year_month="2015-3", branch="elsewhere"),
 ]
 LISTINGS = [
-    dict(state="Ohio", price="100.0"), dict(state=" ", price="1"), dict(price="1"),
+    dict(state="Ohio", price="100.0", prev_sold_date=" 2015-01-02 "), dict(state=" ", price="1"), dict(price="1"),
     dict(state="Ohio", price="nan"), dict(state="Ohio", price="1", n_fields=5),
 ]
 PARKS = [("P", "Park P", US, "Ohio", "Town", "1990"), ("Q", "Park Q", "France", "Nord", "Ville", "1991")]
@@ -99,6 +99,11 @@ EXPECTED = {
     "price_bar_quality": [("aa.us.txt", 5, 0, 0, 0, 0, 1, 0), ("bb.us.txt", 4, 1, 1, 1, 1, 0, 1)],
     "duplicate_price_bars": [("aa.us", "2015-03-04", 2, 2)],
     "duplicate_incidents": [(1, 2, True)],
+    # All five dates have a total severity of 1 to 3; two of them had trading.
+    "market_move_by_casualty_band": [("up to 5", 1, 5, 6, 2, (-10 - 23.3333) / 2)],
+    "state_incident_price_trend": [("Ohio", 2015, 1, 100.0, 5)],
+    # One reviewed month each, so nothing to correlate.
+    "lagged_rating_response": [(site, lag, 1, None) for site in "PQ" for lag in range(4)],
 }
 
 
@@ -107,6 +112,11 @@ def test_report(spark, tables, name):
     assert_same_rows(rows_of(getattr(jobs, name)(spark, tables)), EXPECTED[name])
 
 
+def test_market_years(spark, tables):
+    found = rows_of(jobs.yearly_market_incident_summary(spark, tables).where("year is not null"))
+    assert_same_rows(found, [(2015, 4, 3, 3, (50 - 10 - 23.3333) / 3), (2016, 1, 0, 0, None)])
+
+
 def test_last_lookup_line_of_a_date_wins(spark, tables):
     found = rows_of(jobs.attach_external_daily_change(spark, tables), "date", "pct_difference")
     assert found == [
