@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -24,13 +25,21 @@ def vocabulary_path(name: str = "byte_bpe_50k.tiktoken") -> str:
 def load(path: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file (lines of a base64 token and its id), once per Python process.
 
-    Strings such as ``<|endoftext|>`` in a text are ordinary text.
+    A JSON file of the same name beside it lists added tokens such as
+    ``<|endoftext|>``; each of their strings in a text is one token.
     """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    described = os.path.splitext(path)[0] + ".json"
+    added = {}
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(
+        os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
+    )
 
 
 def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
     """The ids of ``text`` as unsigned 32-bit integers."""
-    return tokenizer.encode_to_numpy(text, disallowed_special=())
+    return tokenizer.encode_to_numpy(text, allowed_special="all")
