@@ -7,6 +7,10 @@ These are the capacities from a source and to a sink.  Blocks next to each
 other, and consecutive blocks of the same element, are joined by smoothness
 edges, so that a short paragraph in an article stays with its neighbours.  The
 minimum cut is the labelling with the least total cost.
+
+Boilerplate marks hold for everything inside an element, except where that
+element wraps the page: many sites put a whole page in one form, or name its
+outermost element after a sidebar in it.
 """
 
 from __future__ import annotations
@@ -62,7 +66,7 @@ CONTENT_TAGS = frozenset(["article", "main"])
 class Weights:
     """The classifier's weights and the smoothness capacities; costs are their sums."""
 
-    marked: float = 12.0  # boilerplate by tag or name, the element's own or one around it
+    marked: float = 12.0  # boilerplate by tag or name, the element's own or one around it that does not wrap the page
     page_header: float = 6.0  # in a header outside an article
     linked: float = 4.0  # times the share of link text
     in_content: float = 4.0  # in an article or main element
@@ -72,6 +76,8 @@ class Weights:
     content: float = 0.5  # for any text
     next: float = 0.5  # edge between neighbouring blocks
     same_parent: float = 1.0  # edge between consecutive blocks of one element
+    evidence: float = 1.5  # cost of dropping less that of keeping from which a block shows where the content is
+    wrapped: int = 400  # characters that a wrapper without a main heading has at least
 
 
 @dataclass
@@ -82,11 +88,22 @@ class Block:
     text: str
 
 
+@dataclass
+class _Mark:
+    """An element marked as boilerplate; ``around`` is the place of the next one around it, -1 if there is none."""
+
+    around: int
+    hidden: bool
+    has_main: bool = False
+    has_title: bool = False
+    plain: int = 0  # characters outside links
+
+
 @dataclass
 class _Element:
     tag: str
     number: int
-    marked: bool
+    mark: int
     header: bool
     content: bool
 
@@ -97,6 +114,9 @@ class _Page:
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    marks: list[_Mark] = field(default_factory=list)
+    block_marks: list[int] = field(default_factory=list)
+    plain: int = 0
 
     def end_block(self, element: _Element, parent: int) -> None:
         text = " ".join("".join(self.parts).split())
@@ -106,14 +126,65 @@ class _Page:
         w = self.weights
         drop = w.content + w.length * min(1.0, len(text) / 200) + w.in_content * element.content
         drop += w.paragraph * (element.tag == "p") + w.heading * (element.tag in HEADINGS)
-        keep = w.marked * element.marked + w.linked * min(1.0, linked / len(text)) + w.page_header * element.header
+        keep = w.linked * min(1.0, linked / len(text)) + w.page_header * element.header
         self.blocks.append(Block(parent, drop, keep, text))
+        self.block_marks.append(element.mark)
+        plain = max(0, len(text) - linked)
+        self.plain += plain
+        if element.mark >= 0:
+            self.marks[element.mark].plain += plain
+            self.marks[element.mark].has_title |= element.tag == "h1"
+
+    def inside(self, parent: _Element, tag: str, attributes: str, number: int) -> _Element:
+        """The element that ``tag`` opens in ``parent``."""
+        marked, hidden = tag in BOILERPLATE_TAGS, False
+        if attributes and tag not in ("html", "body"):
+            hidden = bool(HIDDEN.search(attributes))
+            if not marked and tag != "main":
+                names = " ".join("".join(groups) for groups in NAMES.findall(attributes))
+                marked = any(part.lower() in BOILERPLATE_NAMES for part in NAME_PART.findall(names))
+        mark = parent.mark
+        if mark >= 0 and tag == "main" and not hidden:
+            self.marks[mark].has_main = True
+        if marked or hidden:
+            self.marks.append(_Mark(mark, hidden))
+            mark = len(self.marks) - 1
+        content = parent.content or tag in CONTENT_TAGS
+        header = parent.header or (tag == "header" and not content)
+        return _Element(tag, number, mark, header, content)
+
+    def add_marks(self) -> None:
+        """Add the cost of boilerplate marks to the blocks inside them, but not those of the page's wrappers.
+
+        A marked element wraps the page if it has a main element inside.  It
+        also does if it holds most of the text, and either the main heading or
+        all that looks like content.
+        """
+        w = self.weights
+        for mark in reversed(self.marks):
+            if mark.around >= 0:
+                outer = self.marks[mark.around]
+                outer.plain += mark.plain
+                outer.has_main |= mark.has_main and not mark.hidden
+                outer.has_title |= mark.has_title and not mark.hidden
+        elsewhere = [False] * (len(self.marks) + 1)  # by mark, the last for none: has content directly inside
+        for block, mark in zip(self.blocks, self.block_marks):
+            elsewhere[mark] |= block.cost_of_dropping - block.cost_of_keeping >= w.evidence
+        holds: list[bool] = []  # whether a mark still counts, its own or one around it
+        for place, mark in enumerate(self.marks):
+            most = 2 * mark.plain > self.plain
+            alone = mark.plain >= w.wrapped and not elsewhere[mark.around]
+            wraps = mark.has_main or (most and (mark.has_title or alone))
+            holds.append(mark.hidden or not wraps or (mark.around >= 0 and holds[mark.around]))
+            elsewhere[place] |= elsewhere[mark.around]
+        for block, mark in zip(self.blocks, self.block_marks):
+            block.cost_of_keeping += w.marked * (mark >= 0 and holds[mark])
 
 
 def blocks(page: str, weights: Weights = Weights()) -> list[Block]:
     """The page's blocks of text in order, with their costs."""
     found = _Page(weights)
-    stack = [_Element("", 0, False, False, False)]
+    stack = [_Element("", 0, -1, False, False)]
     at, made, in_link = 0, 0, False
 
     def add(text: str) -> None:
@@ -153,23 +224,13 @@ def blocks(page: str, weights: Weights = Weights()) -> list[Block]:
                 stack.pop()
             if tag not in EMPTY:
                 made += 1
-                stack.append(_inside(stack[-1], tag, m[3], made))
+                stack.append(found.inside(stack[-1], tag, m[3], made))
     add(page[at:])
     end_block()
+    found.add_marks()
     return found.blocks
 
 
-def _inside(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
-    marked = parent.marked or tag in BOILERPLATE_TAGS
-    if attributes and not marked and tag not in ("html", "body"):
-        names = " ".join("".join(groups) for groups in NAMES.findall(attributes))
-        marked = any(part.lower() in BOILERPLATE_NAMES for part in NAME_PART.findall(names))
-        marked = marked or bool(HIDDEN.search(attributes))
-    content = parent.content or tag in CONTENT_TAGS
-    header = parent.header or (tag == "header" and not content)
-    return _Element(tag, number, marked, header, content)
-
-
 def minimum_cut(spare: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Whether each node is on the source's side of the minimum cut.
 

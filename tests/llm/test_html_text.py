@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -26,6 +27,29 @@ def test_only_the_article_is_left():
     ]
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<form id="aspnetForm" method="post">{}</form>', '<div class="site has-sidebar">{}</div>',
+    '<form><div class="with-comments">{}</div></form>',
+])
+def test_an_article_is_kept_in_a_marked_wrapper(wrapper):
+    start, body = PAGE.split("<body>")
+    assert main_text(f"{start}<body>{wrapper.format(body + '</footer>')}") == main_text(PAGE)
+    story = "<p>" + "A story without any heading. " * 20
+    menu = '<nav><a href="/">Home</a></nav>'
+    assert main_text(wrapper.format(f"{menu}<div>{story}</div><div class='related'>More stories</div>")) == story[3:].strip()
+
+
+def test_a_main_element_is_no_boilerplate_by_its_name():
+    assert main_text('<main class="content with-comments"><p>It rains.</p><div class="comments">So it does.</div></main>') == "It rains."
+
+
+def test_long_comments_do_not_wrap_a_short_article():
+    comments = '<div id="comments">' + "<p>I read it twice and then I read it once again.</p>" * 50 + "</div>"
+    for around in ("{}", "<form>{}</form>"):
+        assert main_text(around.format(f"<h1>News</h1><p>It rains.</p>{comments}")) == "News\n\nIt rains."
+    assert main_text(f"<div hidden><main>{comments}</main></div>") == ""
+
+
 def test_broken_and_odd_pages():
     assert main_text("") == main_text("<p") == main_text("<script>x") == main_text("<!-- <p>x</p>") == ""
     assert main_text("plain text &lt;b") == "plain text <b"
