@@ -33,9 +33,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: No match of ACCESS, HEX, ENCODED or SIGNED lies in shorter words.
 SHORTEST_WORD = 20
 
+#: Between the lines of a key: a line break, or one written as a backslash and a letter as in JSON, and an indent.
+BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
 #: Base64 that starts as a key does, over one or more lines; or hexadecimal digits in either case.
 ENCODED = re.compile(
-    r"(?<![A-Za-z0-9+/])(?:M[A-Z]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{18,}(?:\r?\n[A-Za-z0-9+/]+)*"
+    r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[A-Z]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{18,}"
+    rf"(?:{BREAK.pattern}[A-Za-z0-9+/]+)*"
     r"|(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee])[0-9A-Fa-f]{38,}"
 )
 SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])(e[A-Za-z0-9_-]{11,})\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
@@ -115,17 +118,31 @@ def _key_end(text: str, start: int, stop: int) -> int:
     if re.fullmatch(r"[0-9A-Fa-f]+", found):
         data, digits = bytes.fromhex(found[: len(found) // 2 * 2]), 2
     if not (size := private_key_size(data)):
-        plain = re.sub(r"\s", "", found)
+        plain = BREAK.sub("", found)
         data, digits = base64.b64decode(plain[: len(plain) // 4 * 4] + _padded(plain[len(plain) // 4 * 4 :])), 4 / 3
         size = private_key_size(data)
     if not size:
         return 0
     left = -int(-size * digits // 1)
-    for at in range(start, stop):
-        left -= not text[at].isspace()
-        if not left:
-            return at + 1
-    return stop
+    for gap in BREAK.finditer(text, start, stop):
+        if left <= gap.start() - start:
+            break
+        left, start = left - (gap.start() - start), gap.end()
+    return min(start + left, stop)
+
+
+def _keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key; lines that are no key together are tried one by one."""
+    at = 0
+    while m := ENCODED.search(text, at):
+        start, at = m.span()
+        if end := _key_end(text, start, at):
+            yield start, end
+            at = end
+        elif gaps := [gap.span() for gap in BREAK.finditer(text, start, at)]:
+            for (_, first), (last, _) in zip(gaps, [*gaps[1:], (at, at)]):
+                if ENCODED.match(text, first, last) and (end := _key_end(text, first, last)):
+                    yield first, end
 
 
 def _padded(rest: str) -> str:
@@ -148,7 +165,7 @@ def spans(text: str) -> list[tuple[int, str, int]]:
     if max(map(len, text.split()), default=0) >= SHORTEST_WORD:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-        found += [(m.start(), 3, end) for m in ENCODED.finditer(text) if (end := _key_end(text, *m.span()))]
+        found += [(start, 3, end) for start, end in _keys(text)]
         for m in SIGNED.finditer(text):
             header = _json_object(m[1])
             if header and isinstance(header.get("alg"), str) and _json_object(m[2]) is not None:
