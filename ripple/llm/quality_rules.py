@@ -2,7 +2,10 @@
 
 A line's key is the hash of its normalised words.  A line found in more of a
 host's distinct texts than its limit allows is boilerplate; copies of one text
-count once, so a much copied document does not condemn itself.  Boilerplate
+count once, so a much copied document does not condemn itself.  In a large
+host, a line is also boilerplate once it is in so many texts that only a
+template explains it, however small their share.  Near copies share most of
+their lines, so texts that mostly consist of such lines count as one there.  Boilerplate
 lines are removed, and documents that lose most of their words are rejected,
 as are short and repetitive ones.
 
@@ -29,6 +32,10 @@ SPACES = " \t\n\x0b\f\r"
 class Limits:
     """``share`` and ``documents``: a boilerplate line is in more than both, of a host's distinct texts.
 
+    A line in more than ``most_documents`` of them is boilerplate whatever its
+    share.  Texts with more than ``copied`` of their words in lines that common
+    are taken for near copies and count as one text.
+
     A document is rejected if it has fewer than ``words``, if more than
     ``repeated`` of its words lie in repeated runs of three, or if fewer than
     ``left`` of them are left when boilerplate lines are gone.
@@ -36,6 +43,8 @@ class Limits:
 
     share: float = 0.05
     documents: int = 10
+    most_documents: int = 1000
+    copied: float = 0.5
     words: int = 50
     repeated: float = 0.5
     left: float = 0.3
@@ -108,8 +117,28 @@ def boilerplate_lines(statistics: DataFrame, limits: Limits = Limits()) -> DataF
     seen = statistics.select("host", "text_key", F.explode("lines.key").alias("key")).distinct()
     common = seen.groupBy("host", "key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > limits.documents)
     hosts = statistics.select("host", "text_key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_texts"))
-    shared = join_dealt(common, hosts, ["host"], "key").where(F.col("texts") > limits.share * F.col("host_texts"))
-    return shared.drop("host_texts")
+    shared = staged(join_dealt(common, hosts, ["host"], "key"), "common-lines")
+
+    frequent = shared.where(F.col("texts") > limits.most_documents).select("host", "key")
+    lines = statistics.select("row", "host", "text_key", "n_words", F.explode("lines").alias("line"))
+    held = (
+        join_dealt(lines.select("row", "host", "text_key", "n_words", "line.*"), frequent, ["host", "key"], "row")
+        .groupBy("row", "host", "text_key", "n_words").agg(F.sum("words").alias("held"), F.collect_set("key").alias("keys"))
+    )
+    originals = held.where(F.col("held") <= limits.copied * F.col("n_words"))
+    spread = (
+        originals.select("host", "text_key", F.explode("keys").alias("key")).distinct()
+        .groupBy("host", "key").agg(F.count(F.lit(1)).alias("originals"))
+    )
+    copies = (F.col("texts") > F.col("originals")).cast("long")
+    return (
+        shared.join(spread, ["host", "key"], "left")
+        .where(
+            (F.col("texts") > limits.share * F.col("host_texts"))
+            | (F.col("originals") + copies > limits.most_documents)
+        )
+        .select("host", "key", "texts")
+    )
 
 
 def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
