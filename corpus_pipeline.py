@@ -8,7 +8,9 @@ repeats one stage only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.llm import exact_dedup, mixing, packing, quality_classifier, simhash, tokenizing
@@ -26,16 +28,38 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return quality_classifier.keep(docs, weights, LEAST_QUALITY)
 
 
+def _keep_one(docs: DataFrame, groups_of: Callable[[DataFrame], DataFrame], best: Column) -> DataFrame:
+    """Of each group of rows, keep the one with the largest ``best``.
+
+    Rows are told apart by a number of their own, so those that repeat a
+    ``doc_id`` or have none are copies like any other.  ``groups_of`` gets the
+    numbers as ``doc_id``, beside the texts, and returns ``doc_id, group``.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = groups_of(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    members = staged(groups.join(rows.select("_row", "doc_id"), "_row"), "copies")
+    kept = members.groupBy("group").agg(F.max(F.struct(best, "_row"))["_row"].alias("_row"))
+    dropped = members.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the largest id."""
-    dropped = exact_dedup.deduplicate(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of rows with the same text, keep the one with the largest id."""
+
+    def groups(rows: DataFrame) -> DataFrame:
+        return exact_dedup.deduplicate(rows).where("group_size > 1").select("doc_id", F.col("keep_id").alias("group"))
+
+    return _keep_one(docs, groups, F.col("doc_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    dropped = simhash.near_duplicates(docs, words_per_shingle=3, max_distance=2).where("doc_id != component_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, keep the row with the smallest id."""
+
+    def groups(rows: DataFrame) -> DataFrame:
+        found = simhash.near_duplicates(rows, words_per_shingle=3, max_distance=2)
+        return found.select("doc_id", F.col("component_id").alias("group"))
+
+    return _keep_one(docs, groups, -F.col("doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

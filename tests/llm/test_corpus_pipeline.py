@@ -34,6 +34,17 @@ def test_each_stage_takes_effect(spark, scratch):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == mixed
 
 
+def test_one_row_stays_of_rows_that_repeat_an_id_or_have_none(spark, scratch):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(150))
+    rows = [(i, text(i), "en", "a") for i in range(5)] * 2 + [(None, text(9), "en", "a")] * 3 + [(None, text(0), "en", "a")]
+    exact = corpus_pipeline.drop_exact_copies(spark, odd_documents(spark, rows), scratch)
+    ids = sorted((r.doc_id for r in exact.collect()), key=str)
+    assert ids == [0, 1, 2, 3, 4, None]
+    rows += [(7, text(1) + " end", "en", "a"), (None, text(2) + " end", "en", "a")]
+    near = corpus_pipeline.drop_near_copies(spark, odd_documents(spark, rows), scratch)
+    assert sorted((r.doc_id for r in near.collect()), key=str) == ids
+
+
 def test_an_empty_corpus(spark, scratch):
     odd_documents(spark, []).write.parquet(os.path.join(scratch, "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(os.path.join(scratch, "labels.parquet"))
