@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.llm import (
+    alignment,
     exact_dedup,
     html_text,
     language_model,
     mixing,
     packing,
+    pieces,
     quality_classifier,
     quality_rules,
     secrets,
     simhash,
     tokenizing,
 )
-from ripple.llm.corpus import hash_split, read_documents
+from ripple.llm.corpus import hash_split, read_documents, staged
 
 #: Token id that ends every document of a training sequence.
 END_ID = 2
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +99,29 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each text's ids in the piece vocabulary, and a digest of the text decoded from them."""
+    found = pieces.encoded(read_documents(spark, folder), tokenizing.vocabulary_path(PIECE_MODEL))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each text's byte-pair tokens and pieces line up, and how usual its links are in the corpus."""
+    docs = read_documents(spark, folder)
+    found = alignment.aligned(docs, tokenizing.vocabulary_path(), tokenizing.vocabulary_path(PIECE_MODEL))
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.regexp_count("groups", F.lit(";")) + 1)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = found.select(
+        "doc_id", "n_a", "n_b", n_groups.cast("long").alias("n_groups"), digest.alias("groups_sha256"), "pairs", "times"
+    )
+    found = staged(found, "aligned-tokens")
+    return alignment.with_counts(found, alignment.pair_counts(found)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -67,7 +67,7 @@ def pieces(
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(tokenizing.token_ids(tokenizer, text.as_py() or ""), end).astype("<u4", copy=False)
+                ids = np.append(tokenizer.ids(text.as_py() or ""), end).astype("<u4", copy=False)
                 start = 0
                 for piece, length in enumerate(cut_lengths(len(ids), most)):
                     own = ids[start : start + length].tobytes()

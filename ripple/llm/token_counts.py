@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, version: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizing.load(vocabulary)
         for batch in batches:
-            tokens = [len(tokenizing.token_ids(tokenizer, text.as_py() or "")) for text in batch.column(3)]
+            tokens = [len(tokenizer.ids(text.as_py() or "")) for text in batch.column(3)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array([version] * len(batch), pa.string()), pa.array(tokens, pa.int64())],
                 names=["doc_id", *GROUP, "tokens"],
