@@ -28,23 +28,23 @@ from ripple.llm.corpus import staged
 
 #: Least share of all links for which a pair of ids is broadcast; so there are at most a million.
 COMMON = 1e-6
-Group = tuple[list[int], list[int]]
 
 
-def groups(first: list[int], second: list[int], first_bytes: list[bytes], second_bytes: list[bytes]) -> list[Group]:
-    """The ids of each group in order; ``*_bytes`` are the tokens of the ids, of which none is empty."""
-    place = {end: i for i, end in enumerate(accumulate(map(len, first_bytes)), 1)}
-    other = {end: i for i, end in enumerate(accumulate(map(len, second_bytes)), 1)}
+def cuts(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
+    """How many tokens of each encoding end by each byte where tokens of both end, from the tokens' lengths."""
+    place = dict(zip(accumulate(first), range(1, len(first) + 1)))
+    other = dict(zip(accumulate(second), range(1, len(second) + 1)))
     shared = sorted(place.keys() & other.keys())
-    cuts, other_cuts = [place[end] for end in shared], [other[end] for end in shared]
-    return [
-        (first[a:b], second[c:d]) for a, b, c, d in zip([0, *cuts], cuts, [0, *other_cuts], other_cuts)
-    ]
+    return list(map(place.__getitem__, shared)), list(map(other.__getitem__, shared))
 
 
-def listed(found: list[Group]) -> str:
-    """``a1,a2|b1;a3|b2,b3``: groups apart by ``;``, encodings by ``|``."""
-    return ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in found])
+def listed(one: list[str], two: list[str], ends: list[int], other_ends: list[int]) -> str:
+    """The groups between :func:`cuts` as ``a1,a2|b1;a3|b2,b3``: groups apart by ``;``, encodings by ``|``."""
+    spans = zip([0, *ends], ends, [0, *other_ends], other_ends)
+    return ";".join([
+        f"{one[a]}|{two[c]}" if b - a == d - c == 1 else f"{','.join(one[a:b])}|{','.join(two[c:d])}"
+        for a, b, c, d in spans
+    ])
 
 
 def aligned(docs: DataFrame, ranks: str, model: str) -> DataFrame:
@@ -60,21 +60,21 @@ def aligned(docs: DataFrame, ranks: str, model: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_pairs, by_piece = tokenizing.load(ranks), pieces.load(model)
-        token, piece = byte_pairs.tokens, by_piece.bytes
+        token, piece = byte_pairs.tokens.__getitem__, by_piece.bytes.__getitem__
+        name = list(map(str, range(max(len(byte_pairs.tokens), len(by_piece.bytes))))).__getitem__
         for batch in batches:
             for start in range(0, len(batch), pieces.ROWS):
                 rows = []
                 for doc_id, text in zip(*(column.to_pylist() for column in batch.slice(start, pieces.ROWS).columns)):
-                    found, a, b = [], [], []
-                    if text:
-                        a, b = byte_pairs.ids(" " + text, added=False).tolist(), by_piece.encode(text)
-                        a_bytes, b_bytes = [token[i] for i in a], [piece[i] for i in b]
-                        if b"".join(a_bytes) == b"".join(b_bytes) == b" " + text.encode():
-                            found = groups(a, b, a_bytes, b_bytes)
-                        else:
-                            a, b = [], []
-                    last = np.array([(x[-1] << 32) | y[-1] for x, y in found], dtype=np.int64)
-                    rows.append((doc_id, len(a), len(b), listed(found), *np.unique(last, return_counts=True)))
+                    text = " " + text if text else ""
+                    a, b = byte_pairs.ids(text, added=False).tolist(), by_piece.model.encode(text[1:])
+                    a_bytes, b_bytes = list(map(token, a)), list(map(piece, b))
+                    if not b"".join(a_bytes) == b"".join(b_bytes) == text.encode():
+                        a, b, a_bytes, b_bytes = [], [], [], []
+                    ends = cuts(list(map(len, a_bytes)), list(map(len, b_bytes)))
+                    a_last, b_last = (np.array([0, *ids])[np.array(own, dtype=int)] for ids, own in zip((a, b), ends))
+                    pairs = np.unique(a_last << 32 | b_last, return_counts=True)
+                    rows.append((doc_id, len(a), len(b), listed(list(map(name, a)), list(map(name, b)), *ends), *pairs))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
