@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,24 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number of each row in column ``name``, the same whenever the table is read.
+
+    Rows of a table just read from Parquet files are told apart by file and
+    position.  Any other table is stored first.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at")]
+    try:
+        rows = docs.select("*", *place)
+    except AnalysisException:  # not just read from files
+        docs = staged(docs, "documents")
+        rows = docs.select("*", *place)
+    paths = docs.select(place[0]).distinct().coalesce(1)
+    files = staged(paths.withColumn("_number", F.monotonically_increasing_id()), "file-numbers")
+    number = F.shiftleft("_number", 40) + F.col("_at")
+    return rows.join(F.broadcast(files), "_file").withColumn(name, number).drop("_file", "_at", "_number")
+
+
 def hash_split(doc_id: Column | str, parts: int) -> Column:
     """Part ``0..parts-1`` of a document: the CRC-32 of its id's decimal text, modulo ``parts``."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

@@ -13,7 +13,7 @@ the complete distance is small enough.  A fingerprint has at most 2080 others
 within two bits, so no document can have more links than that, however many
 copies a text has: equal fingerprints are grouped before the search.
 
-Groups are found by passing the smallest document id along the links, with
+Groups are found by passing the smallest fingerprint along the links, with
 each step's table written to the shared folder.
 """
 
@@ -147,14 +147,14 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_distance: i
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the
     document's own included.  Null and empty texts have fingerprint 0 and are
-    linked like any other; rows with a null ``doc_id`` keep their row and join
-    a group without giving it its id.
+    linked like any other; rows that repeat a ``doc_id`` keep each their own
+    fingerprint; rows with a null ``doc_id`` link others but don't give a group its id.
     """
     prints = staged(fingerprints(docs, words_per_shingle), "fingerprints")
-    groups = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-groups")
-    first = groups.select(F.col("fingerprint").alias("a"), F.col("node").alias("node_a"))
-    second = groups.select(F.col("fingerprint").alias("b"), F.col("node").alias("node_b"))
-    edges = links(groups.select("fingerprint"), max_distance).join(first, "a").join(second, "b")
-    labels = smallest_reachable(groups.select("node"), edges.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
-    components = groups.join(labels, "node", "left").select("fingerprint", F.col("label").alias("component_id"))
+    groups = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-groups")
+    nodes = groups.select(F.col("fingerprint").alias("node"), "first")
+    labels = smallest_reachable(nodes.select("node"), links(groups.select("fingerprint"), max_distance))
+    labelled = staged(nodes.join(labels, "node"), "labelled-fingerprints")
+    ids = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
+    components = labelled.join(ids, "label").select(F.col("node").alias("fingerprint"), "component_id")
     return prints.join(components, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")

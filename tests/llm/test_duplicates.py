@@ -114,3 +114,19 @@ def test_odd_documents_have_a_group_each(spark):
     assert {by_id[i].component_id for i in (4, 5, 6)} == {4} and by_id[4].fingerprint == 0
     assert {by_id[i].component_id for i in (1, 2, 3)} == {1}
     assert simhash.near_duplicates(odd_documents(spark, [])).count() == 0
+
+
+def test_repeated_and_missing_ids_keep_their_rows(spark):
+    """Fingerprints are set by hand: 1 and 7 are linked through 3, which only a row without an id has."""
+    monkey = {"one": 1, "bridge": 3, "seven": 7, "far": 255}
+    rows = [(1, "one", "en", "a"), (1, "far", "en", "a"), (None, "bridge", "en", "a"), (5, "seven", "en", "a"), (5, "seven", "en", "a"), (2, "far", "en", "a")]
+    prints = spark.createDataFrame([(i, monkey[text]) for i, text, *_ in rows], "doc_id long, fingerprint long")
+    original = simhash.fingerprints
+    simhash.fingerprints = lambda docs, words: prints
+    try:
+        found = simhash.near_duplicates(odd_documents(spark, rows), max_distance=1).collect()
+    finally:
+        simhash.fingerprints = original
+    assert Counter(tuple(r) for r in found) == Counter(
+        [(1, 1, 1), (1, 255, 1), (None, 3, 1), (5, 7, 1), (5, 7, 1), (2, 255, 1)]
+    )
