@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.llm import exact_dedup, mixing, packing, quality_classifier, simhash, tokenizing
-from ripple.llm.corpus import read_documents, staged
+from ripple.llm.corpus import numbered, read_documents, staged
 from ripple.llm.jobs import END_ID
 
 #: Documents with a lower probability of good quality are dropped.
 LEAST_QUALITY = 0.7
+#: Numbers of dropped rows that are sent to all tasks at most (8 bytes each); with more, the texts are shuffled.
+MOST_BROADCAST = 4_000_000
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,11 +37,13 @@ def _keep_one(docs: DataFrame, groups_of: Callable[[DataFrame], DataFrame], best
     ``doc_id`` or have none are copies like any other.  ``groups_of`` gets the
     numbers as ``doc_id``, beside the texts, and returns ``doc_id, group``.
     """
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = numbered(docs, "_row")
     groups = groups_of(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
     members = staged(groups.join(rows.select("_row", "doc_id"), "_row"), "copies")
     kept = members.groupBy("group").agg(F.max(F.struct(best, "_row"))["_row"].alias("_row"))
-    dropped = members.select("_row").join(kept, "_row", "left_anti")
+    dropped = staged(members.select("_row").join(kept, "_row", "left_anti"), "dropped-rows")
+    if dropped.count() <= MOST_BROADCAST:
+        dropped = F.broadcast(dropped)
     return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
