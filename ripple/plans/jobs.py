@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripple.functions import exact_mean, quantize, strip, symbol_of, to_day
-from ripple.operators import housing, incidents as inc, markets, places, quality, reviews as rev, stats
+from ripple.operators import campaigns, cities, event_study, housing, incidents as inc, markets, places, quality, reviews as rev, stats
 from ripple.sources import landing
 from ripple.sources.tables import Tables
 
@@ -355,6 +355,20 @@ def sector_incident_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.change_by_sector(t.price_bars, _cleaned(t), t.symbols)
 
 
+def next_session_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return event_study.next_session_change(t.price_bars, _cleaned(t))
+
+
+def abnormal_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return event_study.abnormal_returns(t.price_bars, _cleaned(t))
+
+
+def incident_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.incident_clusters(Tables(spark, tables_dir).incidents)
+
+
 def earlier_incidents_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.earlier_incidents_nearby(Tables(spark, tables_dir).incidents)
 
@@ -431,6 +445,13 @@ def incident_region_rating_report(spark: SparkSession, tables_dir: str) -> DataF
     return rev.region_rating_report(t.incidents, t.reviews, t.parks)
 
 
+def incidents_near_parks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents within 500 km of each park beside its mean rating, per month."""
+    t = Tables(spark, tables_dir)
+    known = t.park_places.join(t.parks.select("branch"), "branch", "left_semi")
+    return places.incidents_near_sites(t.incidents, rev.site_ratings(t.reviews, t.parks), known)
+
+
 def review_words_in_attack_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rev.words_in_attack_months(t.incidents, t.reviews, t.parks)

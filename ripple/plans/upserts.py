@@ -12,6 +12,7 @@ mistake, does not change the result.
   per-state parts to the touched states only and re-rounds their mean; each
   state remembers the batches it took in, so a batch is counted once whether
   it comes twice or out of order.
+* **Price quantiles**, one sketch of accepted prices per state, merged in the same way.
 * **Daily change**, one row per (session date, price file) holding the
   exact-mean parts of that file's incident-day bars, partitioned by session
   year: a delivery first removes every earlier row of its files, then adds its
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -204,3 +206,56 @@ def read_daily_change(spark: SparkSession, store: str) -> DataFrame:
     stored = read_or_empty(spark, store, DAILY_STORE_SCHEMA)
     per_date = stored.where("pct_n > 0").groupBy("date").agg(*merged_mean_state("pct"))
     return per_date.select("date", quantize(mean_of_state("pct"), 4).alias("avg_pct_difference"))
+
+
+# --- price quantiles ----------------------------------------------------------
+
+#: Size parameter of the sketches: ranks are within a quarter of a per cent, and a sketch takes some tens of kilobytes.
+SKETCH_SIZE = 1600
+
+QUANTILE_STORE_SCHEMA = StructType(
+    [
+        StructField("state", StringType()),
+        StructField("listings", LongType()),
+        StructField("prices", BinaryType()),
+        StructField("batches", ArrayType(LongType())),
+        StructField("bucket", LongType()),
+    ]
+)
+
+
+def merge_price_quantiles(spark: SparkSession, listings: DataFrame, store: str, batch_no: int) -> None:
+    """Add one batch of raw listings to the stored summary of each state's prices.
+
+    A summary is a KLL sketch, whose size does not grow with the listings.  The batch
+    is reduced to one sketch per state before any shuffle, and sketches merge in any order.  A state that
+    already has this batch keeps its summary.  Only buckets with a touched state are read and written.
+    """
+    batch = (
+        housing.accepted_listings(listings).groupBy("state")
+        .agg(F.count(F.lit(1)).alias("listings"), F.kll_sketch_agg_double("price", F.lit(SKETCH_SIZE)).alias("prices"))
+        .withColumn("batches", F.array(F.lit(batch_no).cast("long")))
+        .withColumn("bucket", F.pmod(F.xxhash64("state"), F.lit(STATE_BUCKETS)))
+    )
+    buckets = touched_values(batch, "bucket")
+    if not buckets:
+        return
+    stored = read_partitions(spark, store, QUANTILE_STORE_SCHEMA, "bucket", buckets)
+    done = stored.where(F.array_contains("batches", batch_no)).select("state")
+    merged = (
+        stored.unionByName(batch.join(done, "state", "left_anti"))
+        .groupBy("state", "bucket")
+        .agg(
+            F.sum("listings").alias("listings"), F.kll_merge_agg_double("prices", F.lit(SKETCH_SIZE)).alias("prices"),
+            F.array_sort(F.flatten(F.collect_list("batches"))).alias("batches"),
+        )
+    )
+    overwrite_partitions(merged, store, "bucket")
+
+
+def read_price_quantiles(spark: SparkSession, store: str, parts: int = 10) -> DataFrame:
+    """``state, part, listings, price``: the prices that divide each state's listings into ``parts`` equal parts."""
+    stored = read_or_empty(spark, store, QUANTILE_STORE_SCHEMA)
+    ranks = F.array(*[F.lit(part / parts) for part in range(1, parts)])
+    prices = F.posexplode(F.kll_sketch_get_quantile_double("prices", ranks)).alias("_at", "price")
+    return stored.select("state", "listings", prices).select("state", (F.col("_at") + 1).alias("part"), "listings", "price")

@@ -49,6 +49,8 @@ REVIEW_SCHEMA = StructType(
 
 PARK_SCHEMA = StructType(_text("branch", "park_name", "country", "state", "city", "opened"))
 
+PARK_PLACE_SCHEMA = StructType(_text("branch", "latitude", "longitude"))
+
 SYMBOL_SCHEMA = StructType(_text("symbol", "company", "sector", "exchange"))
 
 # Zero-based positions of the used fields in each raw CSV export.

@@ -15,6 +15,7 @@ code works on a local disk, HDFS or an object store.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,3 +104,17 @@ def write_snapshot(df: DataFrame, folder: str, number: int) -> str:
     path = f"{folder.rstrip('/')}/v={number:012d}.{attempt}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back, for results that are used several times.
+
+    Unlike a checkpoint, the written table tells the planner its true size.
+    """
+    context = df.sparkSession.sparkContext
+    base = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    path = f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

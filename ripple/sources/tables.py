@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ripple.sources.schemas import (
     INCIDENT_SCHEMA,
     LISTING_SCHEMA,
+    PARK_PLACE_SCHEMA,
     PARK_SCHEMA,
     PRICE_BAR_SCHEMA,
     REVIEW_SCHEMA,
@@ -26,6 +27,7 @@ SCHEMAS = {
     "listings": LISTING_SCHEMA,
     "reviews": REVIEW_SCHEMA,
     "parks": PARK_SCHEMA,
+    "park_places": PARK_PLACE_SCHEMA,
     "symbols": SYMBOL_SCHEMA,
 }
 

@@ -5,7 +5,10 @@ The few hand-written rows (incidents, price lines, listings, reviews) are made u
 
 from __future__ import annotations
 
+import math
 import os
+import random
+from bisect import bisect_left, bisect_right
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -229,3 +232,20 @@ def test_state_severity_stream_takes_listings_and_incidents_in_any_order(spark,
     query.stop()
     expected = _collect(jobs.state_price_severity_report(spark, sf0001))
     assert_same_rows(_collect(reports.read_state_price_severity_report(spark, out)), expected)
+
+
+def test_price_quantiles_stay_within_their_rank_whatever_the_batches(spark, scratch):
+    chance = random.Random(6)
+    rows = [dict(status="sold", state=chance.choice(["Ohio", " Ohio", "Utah"]), price=f"{chance.choice([5, chance.randrange(1, 10**6)])}.0") for _ in range(4000)]
+    rows += [dict(status="sold", state="Iowa", price="7.0"), dict(status="sold", state="Iowa", price="n/a")]
+    chance.shuffle(rows)
+    for number in (2, 0, 1, 0, 2):  # out of order, and two of them again
+        upserts.merge_price_quantiles(spark, raw_table(spark, "listings", rows[number::3]), scratch, number)
+    found = upserts.read_price_quantiles(spark, scratch).collect()
+    assert len(found) == 27
+    for r in found:
+        prices = sorted(float(x["price"]) for x in rows if x["state"].strip() == r.state and x["price"] != "n/a")
+        assert r.listings == len(prices)
+        first, last = bisect_left(prices, r.price) + 1, bisect_right(prices, r.price)
+        rank, slack = math.ceil(r.part * len(prices) / 10), 0.01 * len(prices)
+        assert first <= last and first <= rank + slack and last >= rank - slack
