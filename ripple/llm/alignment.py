@@ -16,7 +16,6 @@ share of all links, and the rest through a join, where no key is large.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +30,9 @@ COMMON = 1e-6
 
 
 def cuts(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
-    """How many tokens of each encoding end by each byte where tokens of both end, from the tokens' lengths."""
-    place = dict(zip(accumulate(first), range(1, len(first) + 1)))
-    other = dict(zip(accumulate(second), range(1, len(second) + 1)))
+    """How many tokens of each encoding end by each byte where tokens of both end, from the bytes where tokens end."""
+    place = dict(zip(first, range(1, len(first) + 1)))
+    other = dict(zip(second, range(1, len(second) + 1)))
     shared = sorted(place.keys() & other.keys())
     return list(map(place.__getitem__, shared)), list(map(other.__getitem__, shared))
 
@@ -60,21 +59,23 @@ def aligned(docs: DataFrame, ranks: str, model: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_pairs, by_piece = tokenizing.load(ranks), pieces.load(model)
-        token, piece = byte_pairs.tokens.__getitem__, by_piece.bytes.__getitem__
-        name = list(map(str, range(max(len(byte_pairs.tokens), len(by_piece.bytes))))).__getitem__
+        vocabularies = byte_pairs.tokens, by_piece.bytes
+        sizes = [np.array(list(map(len, tokens))) for tokens in vocabularies]
+        name = list(map(str, range(max(map(len, vocabularies))))).__getitem__
         for batch in batches:
             for start in range(0, len(batch), pieces.ROWS):
                 rows = []
                 for doc_id, text in zip(*(column.to_pylist() for column in batch.slice(start, pieces.ROWS).columns)):
                     text = " " + text if text else ""
-                    a, b = byte_pairs.ids(text, added=False).tolist(), by_piece.model.encode(text[1:])
-                    a_bytes, b_bytes = list(map(token, a)), list(map(piece, b))
-                    if not b"".join(a_bytes) == b"".join(b_bytes) == text.encode():
-                        a, b, a_bytes, b_bytes = [], [], [], []
-                    ends = cuts(list(map(len, a_bytes)), list(map(len, b_bytes)))
-                    a_last, b_last = (np.array([0, *ids])[np.array(own, dtype=int)] for ids, own in zip((a, b), ends))
-                    pairs = np.unique(a_last << 32 | b_last, return_counts=True)
-                    rows.append((doc_id, len(a), len(b), listed(list(map(name, a)), list(map(name, b)), *ends), *pairs))
+                    numbers = [byte_pairs.ids(text, added=False), np.array(by_piece.model.encode(text[1:]), dtype=np.uint32)]
+                    ids = [own.tolist() for own in numbers]
+                    if any(b"".join(map(t.__getitem__, own)) != text.encode() for t, own in zip(vocabularies, ids)):
+                        numbers, ids = [own[:0] for own in numbers], [[], []]
+                    ends = cuts(*(np.cumsum(size[own]).tolist() for size, own in zip(sizes, numbers)))
+                    last = [own[np.array(cut, dtype=int) - 1].astype(np.int64) for own, cut in zip(numbers, ends)]
+                    pairs = np.unique(last[0] << 32 | last[1], return_counts=True)
+                    groups = listed(*(list(map(name, own)) for own in ids), *ends)
+                    rows.append((doc_id, len(ids[0]), len(ids[1]), groups, *pairs))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
