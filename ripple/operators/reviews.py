@@ -208,7 +208,8 @@ def words_in_attack_months(
     counted = once.select("r.*").join(high, ["site", "year", "month"])
     both = [F.count(F.when(c, 1)) for c in (F.col("high"), ~F.col("high"))]
     totals = counted.groupBy("site").agg(both[0].alias("_high"), both[1].alias("_low"))
-    letters = F.split(F.lower(F.coalesce("review_text", F.lit(""))), r"[^\p{L}]+")
+    # Lower case can add marks to a letter, which would then divide the word.
+    letters = F.transform(F.split(F.coalesce("review_text", F.lit("")), r"[^\p{L}]+"), F.lower)
     words = counted.select("site", "high", F.explode(F.array_distinct(letters)).alias("word")).where("word != ''")
     found = words.groupBy("site", "word").agg(both[0].alias("high_reviews"), both[1].alias("low_reviews"))
     shares = found.join(totals, "site").select(

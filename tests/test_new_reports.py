@@ -13,6 +13,7 @@ from table_helpers import assert_same_rows, raw_table
 
 from ripple.operators import campaigns, cities, event_study, places
 from ripple.operators.incidents import CLEAN_COLUMNS, clean_us_incidents
+from ripple.operators.reviews import words_in_attack_months
 
 
 def incident(number, day, **more):
@@ -174,3 +175,10 @@ def test_usual_spellings_equal_those_of_comparing_all_pairs(spark):
         expected.append((country, city, n, min(better)[1] if better else city))
     assert_same_rows(found, expected)
     assert sum(r.city != r.usual_city for r in found) > 10
+
+
+def test_words_are_divided_before_they_are_lower_cased(spark):
+    reviews = raw_table(spark, "reviews", [dict(review_id=1, rating="4", year_month="2015-3", branch="P", review_text="İstanbul, istanbul!")])
+    parks = raw_table(spark, "parks", [dict(branch="P", country="United States")])
+    found = words_in_attack_months(raw_table(spark, "incidents", [incident(1, "2015-03-01")]), reviews, parks)
+    assert {r.word for r in found.collect()} == {"istanbul", "i̇stanbul"}
