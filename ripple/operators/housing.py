@@ -8,6 +8,7 @@ adaptive execution from their measured size.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +62,63 @@ def state_price_report(
     )
 
 
+def _common_slopes(moments: np.ndarray, with_price: np.ndarray) -> np.ndarray | None:
+    """Least-squares slopes from the terms' sums of products within states; None if they aren't unique."""
+    scale = np.sqrt(np.diag(moments))
+    if not scale.all():
+        return None
+    related = moments / np.outer(scale, scale)
+    if np.linalg.eigvalsh(related)[0] < 1e-9:
+        return None
+    return np.linalg.solve(related, with_price / scale) / scale
+
+
+def adjusted_state_prices(listings: DataFrame, incidents: DataFrame, country: str = COUNTRY) -> DataFrame:
+    """``state, listings, adjusted_price, avg_price, num_attacks``: prices of like houses beside incident counts.
+
+    The logarithm of a price is fitted by least squares as a constant of its
+    state plus four terms whose slopes all states share: logarithms of house
+    size and lot, bedrooms and bathrooms.  ``adjusted_price`` is that of a house with
+    the mean terms of all ``listings``, those with a price and four sizes above 0.
+    It is ``NULL`` if the slopes aren't unique.
+
+    The fit needs only means and sums of products within each state, so
+    listings are reduced to a row per state, and a few sums give the slopes.
+    """
+    sizes = ["house_size", "acre_lot", "bed", "bath"]
+    numbers = accepted_listings(listings, keep=tuple(sizes)).withColumns({c: to_double(F.col(c)) for c in sizes})
+    used = F.least("price", *sizes) > 0
+    for name in sizes:
+        used = used & F.col(name).isNotNull()
+    values = [F.log("house_size"), F.log("acre_lot"), F.col("bed"), F.col("bath"), F.log("price")]
+    terms = ["t0", "t1", "t2", "t3", "y"]
+    rows = numbers.select("state", "price", *[F.when(used, v).alias(t) for t, v in zip(terms, values)])
+    pairs = [(a, b) for i, a in enumerate(terms[:4]) for b in terms[i:]]
+    states = rows.groupBy("state").agg(
+        F.count("y").alias("listings"),
+        quantize(exact_mean(F.col("price"), PRICE_SCALE), 2).alias("avg_price"),
+        *[F.avg(t).alias(t) for t in terms],
+        *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs],
+    ).where("listings > 0")
+    weighted = lambda name: F.sum(F.col(name) * F.col("listings")).alias(name)
+    sums = states.agg(F.sum("listings").alias("n"), *map(weighted, terms[:4]), *[weighted(f"{a}_{b}") for a, b in pairs]).first()
+    slopes = None
+    if sums["n"]:
+        product = lambda a, b: sums[f"{min(a, b)}_{max(a, b)}"]
+        moments = np.array([[product(a, b) for b in terms[:4]] for a in terms[:4]])
+        slopes = _common_slopes(moments, np.array([product(a, "y") for a in terms[:4]]))
+    adjusted = F.lit(None).cast("double")
+    if slopes is not None:
+        fitted = F.col("y")
+        for term, slope in zip(terms, slopes):
+            fitted = fitted + float(slope) * (F.lit(sums[term] / sums["n"]) - F.col(term))
+        adjusted = F.exp(fitted)
+    return states.join(incidents_by_state(incidents, country), "state", "left").select(
+        "state", "listings", adjusted.alias("adjusted_price"), "avg_price",
+        F.coalesce("num_attacks", F.lit(0)).alias("num_attacks"),
+    )
+
+
 def state_price_severity_report(listings: DataFrame, incidents: DataFrame, country: str = COUNTRY) -> DataFrame:
     """The state report plus ``killed, wounded, total_severity`` (0 where none)."""
     report = state_price_report(listings, incidents, country)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripple.functions import exact_mean, quantize, strip, symbol_of, to_day
-from ripple.operators import campaigns, cities, event_study, housing, incidents as inc, markets, places, quality, reviews as rev, stats
+from ripple.operators import campaigns, cities, event_study, housing, incidents as inc, markets, places, quality, rating_periods, reviews as rev, stats
 from ripple.sources import landing
 from ripple.sources.tables import Tables
 
@@ -391,6 +391,11 @@ def state_price_report_unrounded(spark: SparkSession, tables_dir: str) -> DataFr
     return housing.state_price_report(t.listings, t.incidents, scale=None)
 
 
+def adjusted_state_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return housing.adjusted_state_prices(t.listings, t.incidents)
+
+
 def state_price_severity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return housing.state_price_severity_report(t.listings, t.incidents)
@@ -440,6 +445,12 @@ def site_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rev.site_rating_report(t.incidents, t.reviews, t.parks)
 
 
+def rating_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods between lasting shifts of each park's rating, with the incidents in its country."""
+    t = Tables(spark, tables_dir)
+    return rating_periods.rating_change_points(rev.site_ratings(t.reviews, t.parks), rev.site_attacks(t.incidents, t.parks))
+
+
 def incident_region_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rev.region_rating_report(t.incidents, t.reviews, t.parks)
