@@ -89,8 +89,10 @@ def private_key_size(data: bytes) -> int:
         octets = tags[:3] == [INTEGER, SEQUENCE, OCTETS] or tags == [SEQUENCE, OCTETS]
         return whole[2] if octets and algorithm and algorithm[0][0] == OBJECT_ID else 0
     rsa = len(tags) >= 9 and set(tags[:9]) == {INTEGER}
-    curve = tags[:2] == [INTEGER, OCTETS] and data[parts[0][1] : parts[0][2]] == b"\1"
-    return whole[2] if rsa or curve else 0
+    version = data[parts[0][1] : parts[0][2]]
+    dsa = tags == [INTEGER] * 6 and version == b"\0"
+    curve = tags[:2] == [INTEGER, OCTETS] and version == b"\1"
+    return whole[2] if rsa or dsa or curve else 0
 
 
 def _openssh_size(data: bytes) -> int:
