@@ -14,10 +14,9 @@ mistake, does not change the result.
   it comes twice or out of order.
 * **Price quantiles**, one sketch of accepted prices per state, merged in the same way.
 * **Daily change**, one row per (session date, price file) holding the
-  exact-mean parts of that file's incident-day bars, partitioned by session
-  year: a delivery first removes every earlier row of its files, then adds its
-  own, so a re-delivered file replaces its old lines and a delivery applied
-  twice changes nothing.  The per-date report sums the files of each date.
+  exact-mean parts of that file's incident-day bars, partitioned by file: a
+  delivery replaces the partitions of its files, so a re-delivered file
+  replaces its old lines and a delivery applied twice changes nothing.  The per-date report sums the files of each date.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ from pyspark.sql.types import (
     BinaryType,
     DecimalType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -161,9 +159,7 @@ def read_state_price_report(
 
 # --- daily change per (date, price file) --------------------------------------
 
-DAILY_STORE_SCHEMA = StructType(
-    _text("date", "file_name") + _mean_parts("pct", 4) + [StructField("session_year", IntegerType())]
-)
+DAILY_STORE_SCHEMA = StructType(_text("date") + _mean_parts("pct", 4) + _text("file_name"))
 
 
 def file_contributions(delivery: DataFrame, days: DataFrame) -> DataFrame:
@@ -173,32 +169,25 @@ def file_contributions(delivery: DataFrame, days: DataFrame) -> DataFrame:
     return pct.groupBy(date.alias("date"), "file_name").agg(*mean_state(F.col("pct_difference"), 4, "pct"))
 
 
-def merge_daily_change(spark: SparkSession, delivery: DataFrame, incidents: DataFrame, store: str) -> None:
+def merge_daily_change(
+    spark: SparkSession, delivery: DataFrame, incidents: DataFrame, store: str, days: DataFrame | None = None
+) -> None:
     """Merge one delivery of raw price-file lines into the per-date store.
 
-    Every file named in the delivery loses its earlier rows, in every session
-    year where it had any, and gains its new ones; rows of other files are not
-    touched.  Applying the same delivery again yields the same partitions.
+    Every file named in the delivery loses its earlier rows and gains its new
+    ones; rows of other files are neither read nor written, so a merge costs
+    what its delivery holds, however large the store is.  Applying the same
+    delivery again yields the same partitions.  Who merges many deliveries can
+    give the ``incident_days`` of the cleaned incidents as ``days``, found once.
 
-    A year that loses rows keeps one row without bars, since a partition
-    that gets no row at all would not be replaced.
+    Each file keeps one row without bars, since a partition that gets no row
+    at all would not be replaced.
     """
-    days = incident_days(clean_us_incidents(incidents))
-    year = F.substring(F.col("date"), 1, 4).cast("int")
-    incoming = file_contributions(delivery, days).withColumn("session_year", year)
-    files = delivery.select("file_name").distinct()
-    stored = read_or_empty(spark, store, DAILY_STORE_SCHEMA)
-    replaced = stored.join(files, "file_name", "left_semi")
-    years = touched_values(incoming.select("session_year").unionByName(replaced.select("session_year")), "session_year")
-    if not years:
-        return
-    emptied = replaced.groupBy("session_year").agg(
-        F.min("date").alias("date"), F.min("file_name").alias("file_name"), F.lit(0).cast("long").alias("pct_n")
-    )
-    touched = read_partitions(spark, store, DAILY_STORE_SCHEMA, "session_year", years)
-    kept = touched.join(files, "file_name", "left_anti")
-    after = kept.unionByName(incoming).unionByName(emptied, allowMissingColumns=True)
-    overwrite_partitions(after, store, "session_year")
+    if days is None:
+        days = incident_days(clean_us_incidents(incidents))
+    named = delivery.select("file_name", F.lit(0).cast("long").alias("pct_n")).distinct()
+    after = file_contributions(delivery, days).unionByName(named, allowMissingColumns=True)
+    overwrite_partitions(after, store, "file_name")
 
 
 def read_daily_change(spark: SparkSession, store: str) -> DataFrame:

@@ -186,6 +186,20 @@ def test_a_redelivered_file_can_lose_its_only_year(spark, scratch):
     assert rows_of(upserts.read_daily_change(spark, store)) == [("2014-03-04", 10.0), ("2015-03-04", 20.0)]
 
 
+def test_a_delivery_writes_only_the_rows_of_its_own_files(spark, scratch):
+    store = f"{scratch}/store"
+    incidents = raw_table(spark, "incidents", [_incident(1, "2015", "3", "4")])
+
+    def merge(name, close):
+        bars = raw_table(spark, "price_bars", [_bar(name, 2, "2015-03-04", "10", close)])
+        upserts.merge_daily_change(spark, bars, incidents, store)
+        return {os.path.join(at, f) for at, _, files in os.walk(store) for f in files if f.endswith(".parquet")}
+
+    first = merge("a.us.txt", "11")
+    assert first and first < merge("b.us.txt", "13")
+    assert rows_of(upserts.read_daily_change(spark, store)) == [("2015-03-04", 20.0)]
+
+
 def test_stages_of_other_tables_are_not_reused(spark, scratch):
     tables, stage_dir = f"{scratch}/tables", f"{scratch}/stages"
     raw_table(spark, "incidents", [_incident(1, "2015", "3", "4")]).write.parquet(f"{tables}/incidents.parquet")
