@@ -24,6 +24,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(folder)
 
 
+#: Tasks and state files of a micro-batch's aggregation: it has one row per date, month or state, so few are enough.
+STATE_PARTITIONS = 8
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Materialise a small static side once in the checkpoint folder.
 
@@ -51,6 +55,10 @@ def start_snapshot_query(
     current result (one row per key) and writes it as snapshot ``batch_id``.
     A batch replayed after a stop writes a newer attempt of the same number,
     which readers prefer, so an uncommitted batch's output is replaced.
+
+    Each batch opens and commits every state partition, however few rows came,
+    so a new query gets at most ``STATE_PARTITIONS`` of them; a restarted one
+    keeps those of its checkpoint.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -59,7 +67,13 @@ def start_snapshot_query(
     writer = aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _with_trigger(writer.foreachBatch(write_batch), trigger).start()
+    conf, shuffled = aggregated.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(shuffled)
+    conf.set(shuffled, min(int(usual), STATE_PARTITIONS))  # the query copies the session's settings when it starts
+    try:
+        return _with_trigger(writer.foreachBatch(write_batch), trigger).start()
+    finally:
+        conf.set(shuffled, usual)
 
 
 def start_append_query(

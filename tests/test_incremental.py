@@ -200,6 +200,24 @@ def test_a_delivery_writes_only_the_rows_of_its_own_files(spark, scratch):
     assert rows_of(upserts.read_daily_change(spark, store)) == [("2015-03-04", 20.0)]
 
 
+def test_a_stream_keeps_its_table_in_few_state_partitions(spark, scratch):
+    raw_table(spark, "price_bars", [_bar("a.us.txt", 2, "2015-03-04", "10", "11")]).write.parquet(f"{scratch}/landing")
+    incidents = raw_table(spark, "incidents", [_incident(1, "2015", "3", "4")])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = returns.start_incident_day_returns(spark, f"{scratch}/landing", incidents, f"{scratch}/checkpoint", f"{scratch}/out")
+        try:
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()]) <= 8
+    assert rows_of(returns.read_incident_day_returns(spark, f"{scratch}/out")) == [("2015-03-04", 10.0)]
+
+
 def test_stages_of_other_tables_are_not_reused(spark, scratch):
     tables, stage_dir = f"{scratch}/tables", f"{scratch}/stages"
     raw_table(spark, "incidents", [_incident(1, "2015", "3", "4")]).write.parquet(f"{tables}/incidents.parquet")
