@@ -225,7 +225,16 @@ def merge_price_quantiles(spark: SparkSession, listings: DataFrame, store: str,
         .agg(F.count(F.lit(1)).alias("listings"), F.kll_sketch_agg_double("price", F.lit(SKETCH_SIZE)).alias("prices"))
         .withColumn("batches", F.array(F.lit(batch_no).cast("long")))
         .withColumn("bucket", F.pmod(F.xxhash64("state"), F.lit(STATE_BUCKETS)))
+        .persist()  # one row per state, used several times
     )
+    try:
+        _add_price_sketches(spark, batch, store, batch_no)
+    finally:
+        batch.unpersist()
+
+
+def _add_price_sketches(spark: SparkSession, batch: DataFrame, store: str, batch_no: int) -> None:
+    """Merge one sketch per state, with its ``bucket`` and ``batches``, into the stored ones."""
     buckets = touched_values(batch, "bucket")
     if not buckets:
         return
