@@ -50,6 +50,14 @@ def test_earlier_incidents_nearby(spark):
     assert_same_rows(rows_of(places.earlier_incidents_nearby(raw_table(spark, "incidents", rows))), expected)
 
 
+def test_pairs_of_near_incidents_are_counted_where_they_meet(spark):
+    found = places.earlier_incidents_nearby(raw_table(spark, "incidents", []))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    (met,) = [i for i, line in enumerate(plan) if "SortMergeJoin" in line and "Inner" in line]
+    counted = max(i for i, line in enumerate(plan[:met]) if "max(number" in line and "partial_max" not in line)
+    assert not [line for line in plan[counted:met] if "Exchange" in line]
+
+
 def test_house_prices_around_incidents(spark):
     chance = random.Random(12)
     day = lambda: date(2015, 1, 1) + timedelta(days=chance.randrange(900))
