@@ -123,6 +123,11 @@ def test_incidents_without_neighbours_have_no_cluster(spark):
     assert campaigns.incident_clusters(raw_table(spark, "incidents", [])).count() == 0
 
 
+def test_clusters_send_no_table_through_the_driver(spark):
+    found = campaigns.incident_clusters(raw_table(spark, "incidents", scattered(random.Random(1), 30)))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_chains_are_one_component(spark):
     order = random.Random(2).sample(range(300), 300)
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 501)], "a long, b long")
