@@ -7,7 +7,7 @@ import glob
 import os
 
 from ripple.plans import jobs
-from ripple.plans.publish import publish
+from ripple.plans.publish import publish, reports_from_exports
 
 
 def _csv_rows(folder):
@@ -88,3 +88,34 @@ def test_two_commands_lead_from_exports_to_the_market_report(spark, scratch):
     found = dict(zip(header, row))
     assert found["date"] == "2015-03-04" and found["city"] == 'The "Hill", Upper'
     assert (found["severity"], found["avg_pct_difference"]) == ("2.5", "10.0")
+
+
+def test_exports_lead_to_three_reports_and_the_market_report_is_run_once(spark, scratch):
+    # Made-up exports: a repeated incident, one without a city or a trading day, one that the report leaves out.
+    def incident(**more):
+        fields = {"0": "7", "1": "2015", "2": "3", "3": "4", "8": "United States", "11": "Ohio", "12": "Akron", "98": "2", "101": ""}
+        fields |= {key.strip("_"): value for key, value in more.items()}
+        return [fields.get(str(i), "") for i in range(135)]
+
+    exports = {name: os.path.join(scratch, name) for name in ("incidents", "price_bars", "listings", "reviews")}
+    lines = {
+        "incidents": [incident(), incident(), incident(_3="8", _12="", _98="5"), incident(_98="some")],
+        "listings": [["", "sold", "10.5", *[""] * 5, "Ohio", "", "", ""]],
+        "reviews": [["1", "4", "2015-3", "", "", "Park"]],
+    }
+    for name, rows in lines.items():
+        with open(exports[name], "w", encoding="utf-8", newline="") as f:
+            csv.writer(f).writerows([[f"h{i}" for i in range(len(rows[0]))], *rows])
+    os.makedirs(exports["price_bars"])
+    with open(os.path.join(exports["price_bars"], "aa.us.txt"), "w", encoding="utf-8") as f:
+        f.write("Date,Open,High,Low,Close,Volume,OpenInt\n2015-03-04,10,12,9,11,100,0\n")
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "reports")
+    market = reports_from_exports(spark, exports, tables, out, encoding="UTF-8")
+    assert "Scan parquet" not in market._jdf.queryExecution().executedPlan().toString()
+    again = jobs.incident_market_report(spark, tables)
+    assert market.schema == again.schema and market.collect() == again.collect()
+    assert [(r["city"], r["avg_pct_difference"]) for r in market.collect()] == [("", None), ("Akron", 10.0), ("Akron", 10.0)]
+    written = [r for part in _csv_rows(os.path.join(out, "incident_market_report")) for r in part if r[0] != "date"]
+    assert [r[2] for r in written] == ["", "Akron", "Akron"]
+    assert _csv_rows(os.path.join(out, "state_price_report"))[0][1:] == [["Ohio", "10.5", "4"]]
+    assert _csv_rows(os.path.join(out, "monthly_rating_report"))[0][1:] == [["2015", "3", "4", "4.0"]]
