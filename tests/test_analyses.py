@@ -58,6 +58,32 @@ def test_pairs_of_near_incidents_are_counted_where_they_meet(spark):
     assert not [line for line in plan[counted:met] if "Exchange" in line]
 
 
+@pytest.mark.parametrize("km", [30.0, 700.0, 9000.0])
+def test_near_incidents_anywhere_on_earth(spark, km):
+    chance = random.Random(13)
+    places_ = [(90.0, 0.0), (90.0, 77.0), (-90.0, 5.0), (0.0, 180.0), (0.0, -180.0), (0.0, 0.0), (89.9, 179.9), (-89.8, -90.0)]
+    for _ in range(140):
+        lat, lon = chance.choice([*places_[:8], (60.0, -179.95), (-45.0, 20.0)])
+        wide = chance.choice([0.2, 5, 60])
+        places_.append((round(max(-90, min(90, lat + chance.uniform(-wide, wide))), 4), round((lon + chance.uniform(-wide, wide) + 180) % 360 - 180, 4)))
+    plain = {i: (date(1969, 6, 1) + timedelta(days=chance.randrange(800)), place) for i, place in enumerate(places_)}
+    rows = [incident(i, day, latitude=str(lat), longitude=str(lon)) for i, (day, (lat, lon)) in plain.items()]
+    rows += [rows[3], incident(900, "1970-1-1", latitude=None, longitude="1"), incident(901, "1970-1-1", latitude="", longitude="")]
+    expected = []
+    for i, (day, place) in plain.items():
+        before = [(day - other).days for other, near in plain.values() if 1 <= (day - other).days <= 365 and kilometres(place, near) <= km]
+        expected.append((i, day, len(before), min(before, default=None)))
+    assert_same_rows(rows_of(places.earlier_incidents_nearby(raw_table(spark, "incidents", rows), km)), expected)
+
+
+def test_few_copies_bring_near_incidents_together(spark):
+    chance = random.Random(14)
+    spots = [(math.degrees(math.asin(chance.uniform(-1, 1))), chance.uniform(-180, 180), chance.randrange(9000)) for _ in range(3000)]
+    points = spark.createDataFrame(spots, "lat double, lon double, number int")
+    later, earlier = places._cells_in_reach(points, 100.0, 365)
+    assert later.count() <= 2 * len(spots) and earlier.count() <= 3.2 * len(spots)
+
+
 def test_house_prices_around_incidents(spark):
     chance = random.Random(12)
     day = lambda: date(2015, 1, 1) + timedelta(days=chance.randrange(900))
