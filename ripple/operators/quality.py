@@ -114,13 +114,27 @@ def price_bar_quality(price_bars: DataFrame) -> DataFrame:
     )
 
 
+def _text_hashes(*names: str) -> list[Column]:
+    """``hash1, hash2``: 128 bits that stand for the texts of several columns, ``NULL`` being unlike any text.
+
+    The hash skips a ``NULL``, so each text comes with whether it is missing.
+    """
+    texts = [c for name in names for c in (F.isnull(name), F.col(name))]
+    return [F.xxhash64(*texts).alias("hash1"), F.xxhash64(*reversed(texts)).alias("hash2")]
+
+
 def duplicate_price_bars(price_bars: DataFrame) -> DataFrame:
-    """``stock, date, lines, variants`` for symbol-days on two or more lines."""
-    values = F.struct("open", "high", "low", "close", "volume")
+    """``stock, date, lines, variants`` for symbol-days on two or more lines.
+
+    Nearly every line is the only one of its day, but has to be shuffled to find
+    that out, so hashes stand for its five texts.
+    """
+    bars = price_bars.where(F.col("n_fields") > 1).select(
+        symbol_of(F.col("file_name")).alias("stock"), "date", *_text_hashes("open", "high", "low", "close", "volume")
+    )
     return (
-        price_bars.where(F.col("n_fields") > 1)
-        .groupBy(symbol_of(F.col("file_name")).alias("stock"), "date")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(values).alias("variants"))
+        bars.groupBy("stock", "date")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("hash1", "hash2").alias("variants"))
         .where(F.col("lines") >= 2)
     )
 

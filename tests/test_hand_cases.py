@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ripple.operators import housing, incidents as inc, markets, reviews as rev
+from ripple.operators import housing, incidents as inc, markets, quality, reviews as rev
 from ripple.sources.csv import write_single_csv
 
 from table_helpers import raw_table, rows_of
@@ -154,3 +154,32 @@ def test_month_reports_full_and_left(spark):
     assert full == [(2015, 0, 1, 0.0), (2015, 3, 1, 4.5), (2016, 7, 0, 2.0)]
     left = rows_of(rev.reviewed_month_report(incidents, reviews))
     assert left == [(2015, 3, 4.5, 2), (2016, 7, 2.0, 0)]
+
+
+def test_repeated_bars_differ_in_any_text(spark):
+    same, other = dict(open="1", high="2", low="3", close="4", volume="5"), dict(open="1", high="2", low="3", close="4", volume="5 ")
+    days = {
+        "alone": [same],
+        "repeated": [same, same, same],
+        "changed": [same, other, same],
+        "blank or missing": [dict(same, open=""), dict(same, open=None), dict(same, open="-")],
+        "missing elsewhere": [dict(open="1"), dict(high="1"), dict(volume="1")],
+        "all missing": [{}, {}],
+        "run together": [dict(open="12", high="3"), dict(open="1", high="23"), dict(open="1", high="2", low="3")],
+        "lengths inside": [dict(open="1:2", high="3"), dict(open="1", high="2:3"), dict(open="1:21:3")],
+        None: [same, other],
+    }
+    rows = [dict(bar, file_name=name, date=day) for day, bars in days.items() for bar in bars for name in ("a.txt", "b.txt")]
+    rows += [dict(same, file_name="a", date="alone"), dict(same, file_name="b.txt", date="alone", n_fields=1)]
+    expected = {"repeated": (3, 1), "changed": (3, 2), "all missing": (2, 1), None: (2, 2)}
+    expected |= dict.fromkeys(["blank or missing", "missing elsewhere", "run together", "lengths inside"], (3, 3))
+    found = quality.duplicate_price_bars(raw_table(spark, "price_bars", rows))
+    assert rows_of(found) == rows_of(spark.createDataFrame(
+        [("a", "alone", 2, 1), *[(stock, day, *counts) for day, counts in expected.items() for stock in "ab"]], found.schema
+    ))
+
+
+def test_texts_of_bars_are_not_shuffled(spark):
+    plan = quality.duplicate_price_bars(raw_table(spark, "price_bars", []))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not [line for line in dealt if "open" in line]
